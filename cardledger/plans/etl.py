@@ -207,8 +207,10 @@ def day_candidates(conformed: DataFrame, day: dt.date) -> DataFrame:
 
 
 def fact_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Operations whose stored version changes: ``insert`` (unknown) or ``update`` (a tracked
-    field differs). A candidate from an older file than the stored version never wins."""
+    """Operations whose stored version changes: ``insert`` (unknown), ``update`` (a tracked
+    field differs) or ``refresh`` (same values re-delivered in a later file, which only moves
+    the row's ``file_name``; not a business change). A candidate from an older file than the
+    stored version never wins."""
     s = stored.select("txn_id", *[F.col(c).alias(f"_s_{c}") for c in (*VERSION_FIELDS,
                                                                        "file_name")])
     j = candidates.join(s, "txn_id", "left")
@@ -219,7 +221,8 @@ def fact_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     stored_order = F.struct(file_date_of(F.col("_s_file_name")), F.col("_s_file_name"))
     newer = (F.col("_s_file_name").isNull()
              | (F.struct(file_date_of(F.col("file_name")), F.col("file_name")) >= stored_order))
-    action = F.when(F.col("_s_txn_ts").isNull(), "insert").when(~same & newer, "update")
+    action = (F.when(F.col("_s_txn_ts").isNull(), "insert").when(~same & newer, "update")
+              .when(same & newer & (F.col("file_name") != F.col("_s_file_name")), "refresh"))
     return j.withColumn("action", action).where(F.col("action").isNotNull()).select(
         "txn_id", "action", *LATEST_COLUMNS[1:], F.col("_s_txn_ts").alias("_old_ts"))
 
@@ -397,7 +400,7 @@ def fact_merge_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     changes_path = f"{root}/_changes/load={LOAD_DAY}"
     fact_changes(wr.fact(), day_candidates(conformed, LOAD_DAY)).write.parquet(changes_path)
     merge_into_fact(wr, changes_path)
-    return spark.read.parquet(changes_path).select(
+    return spark.read.parquet(changes_path).where(F.col("action") != "refresh").select(
         "txn_id", "action", "txn_ts", "amount", "card_no", "op_type", "result", "terminal_id")
 
 
