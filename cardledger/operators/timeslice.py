@@ -33,7 +33,8 @@ def time_sliced(df: DataFrame, ts_us: str, lookback_us: int, slice_us: int) -> D
     if lookback_us > slice_us:
         raise ValueError("the look-back must fit in one slice")
     slice_no = F.floor(F.col(ts_us) / F.lit(slice_us))
-    own = df.withColumn("_slice", slice_no).withColumn("_own", F.lit(True))
-    ctx = (df.where(F.col(ts_us) >= (slice_no + 1) * F.lit(slice_us) - F.lit(lookback_us))
-           .withColumn("_slice", slice_no + 1).withColumn("_own", F.lit(False)))
-    return own.unionByName(ctx)
+    in_tail = F.col(ts_us) >= (slice_no + 1) * F.lit(slice_us) - F.lit(lookback_us)
+    slices = F.when(in_tail, F.array(slice_no, slice_no + 1)).otherwise(F.array(slice_no))
+    # One pass: a row in the tail of its slice is generated twice, with no second scan.
+    return (df.withColumn("_home", slice_no).withColumn("_slice", F.explode(slices))
+            .withColumn("_own", F.col("_slice") == F.col("_home")).drop("_home"))
