@@ -109,7 +109,8 @@ class WarehouseRoot:
 
     def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log"))
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("load_log")).select(
+                *LOG_COLUMNS)
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
@@ -130,7 +131,17 @@ class WarehouseRoot:
         return max(done) if done else None
 
     def append_log(self, row: DataFrame) -> None:
-        row.select(*LOG_COLUMNS).coalesce(1).write.mode("append").parquet(self.path("load_log"))
+        """Record a completed load; a rerun replaces its own entry instead of adding one."""
+        day = row.first().load_date
+        overwrite_partition(row.select(*LOG_COLUMNS).drop("load_date"), self.path("load_log"),
+                            "load_date", day)
+
+    def exists(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(name)).limit(1).collect()
+            return True
+        except AnalysisException:
+            return False
 
     def dimension(self, name: str, load: str | None, empty_schema: str) -> DataFrame:
         if load is None:
@@ -195,7 +206,7 @@ def build_warehouse(spark: SparkSession, src: Sources, root: str, load: str = "f
     counts["rejects"] = spark.read.parquet(wr.path("rejects")).count()
     counts["fraud_report"] = wr.report().count()
     result = spark.createDataFrame([(load, n, counts[n]) for n in BUILD_TABLES], BUILD_LOG_SCHEMA)
-    result.coalesce(1).write.mode("append").parquet(wr.path("build_log"))
+    result.drop("load").write.mode("overwrite").parquet(f"{wr.path('build_log')}/load={load}")
     return result.select("table_name", "rows")
 
 
@@ -298,9 +309,16 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     day_rejects = transaction_rejects(feeds.transactions).where(
         F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1) == F.lit(day.strftime("%Y%m%d")))
     overwrite_partition(day_rejects, wr.path("rejects"), "file_date", day)
+    # The change set is measured against the fact as it was before this day and kept; a rerun
+    # (after success or after a failure past this point) reuses it rather than comparing the
+    # day with a fact that already holds it.
     changes_path = f"{root}/_changes/load={load}"
-    fact_changes(wr.fact(), day_candidates(conformed, day)).write.mode("overwrite").parquet(
-        changes_path)
+    marker = f"_changes_done/load={load}"
+    if not wr.exists(marker):
+        fact_changes(wr.fact(), day_candidates(conformed, day)).write.mode("overwrite").parquet(
+            changes_path)
+        spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
+            wr.path(marker))
     changes = spark.read.parquet(changes_path)
     merge_into_fact(wr, changes_path)
 
