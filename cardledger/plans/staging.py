@@ -96,11 +96,17 @@ def valid_lines(conformed: DataFrame) -> DataFrame:
 
 
 def latest_from_conformed(conformed: DataFrame) -> DataFrame:
-    """One current version per ``txn_id`` among valid lines."""
-    valid = valid_lines(conformed)
-    latest = latest_per_key(valid, ["txn_id"], [F.col("file_date").desc(),
-                                                 F.col("file_name").desc(),
-                                                 F.col("line_no").desc()])
+    """One current version per ``txn_id`` among valid lines.
+
+    Valid lines rank first inside the per-operation window and validity is tested after it. A
+    filter on ``reasons`` before the window would be pushed into the scan's projection and
+    evaluate every check twice.
+    """
+    ranked = conformed.withColumn("_valid", F.size("reasons") == 0)
+    latest = latest_per_key(ranked, ["txn_id"], [F.col("_valid").desc(),
+                                                  F.col("file_date").desc(),
+                                                  F.col("file_name").desc(),
+                                                  F.col("line_no").desc()]).where("_valid")
     return latest.select(
         "txn_id", "txn_ts", F.to_date("txn_ts").alias("txn_date"), "amount", "card_no",
         "op_type", "result", "terminal_id", "file_name")

@@ -86,6 +86,18 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a feed that arrives in fewer splits than the session has cores one split per core.
+
+    A small feed stored in few Parquet row groups would otherwise be conformed by one or two
+    tasks. Large feeds already have many splits and are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Feeds:
     """Lazy access to every feed of one source folder."""
 
@@ -98,7 +110,7 @@ class Feeds:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._read("src_transactions")
+        return spread(self._read("src_transactions"))
 
     @cached_property
     def customers(self) -> DataFrame:
