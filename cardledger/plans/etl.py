@@ -46,7 +46,12 @@ from cardledger.plans.terminals import (
 )
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import Feeds
-from cardledger.sources.tables import overwrite_partition, read_table, write_partitioned
+from cardledger.sources.tables import (
+    overwrite_partition,
+    read_table,
+    replace_partitions,
+    write_partitioned,
+)
 
 LOG_SCHEMA = ("load_date date, file_rows bigint, rejected_rows bigint, inserted bigint, "
               "updated bigint, unchanged bigint, clients_changed bigint, "
@@ -253,10 +258,8 @@ def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
         changes.select(*LATEST_COLUMNS))
     staging = changes_path + "-merged"
     write_partitioned(merged, staging, "txn_date")
-    for day in days:
-        rows = read_table(spark, staging, schemas.TRANSACTIONS).where(
-            F.col("txn_date") == F.lit(day)).drop("txn_date")
-        overwrite_partition(rows, wr.path("transactions"), "txn_date", day)
+    replace_partitions(spark, staging, schemas.TRANSACTIONS, wr.path("transactions"), "txn_date",
+                       days)
     return days
 
 
@@ -363,10 +366,8 @@ def refresh_report_days(spark: SparkSession, wr: WarehouseRoot, profiles: DataFr
     report = fraud_report(fact, profiles, history).where(F.col("report_date").isin(days))
     staging = f"{wr.root}/_report_staging/{min(days)}-{max(days)}-{len(days)}"
     write_partitioned(report, staging, "report_date")
-    for d in days:
-        rows = read_table(spark, staging, schemas.FRAUD_REPORT).where(
-            F.col("report_date") == F.lit(d)).drop("report_date")
-        overwrite_partition(rows, wr.path("fraud_report"), "report_date", d)
+    replace_partitions(spark, staging, schemas.FRAUD_REPORT, wr.path("fraud_report"),
+                       "report_date", days)
 
 
 def backfill(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, last: dt.date):

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.functions.conform import city_case, clean_text
 from cardledger.operators.history import history_apply, history_rebuild, snapshot_diff
 from cardledger.plans.sqlsteps import SqlStep, with_steps
@@ -47,26 +48,42 @@ def terminal_diff(lists: DataFrame, old_day, new_day) -> DataFrame:
 
 
 def _applied_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Days whose history was written completely (a folder holds data files only once its
+    write committed)."""
     try:
-        return [r.day for r in spark.read.parquet(f"{root}/applied").select("day").collect()]
+        hist = spark.read.schema(HISTORY_SCHEMA_WITH_DAY).parquet(f"{root}/history")
+        return sorted(r.day for r in hist.select("day").distinct().collect())
     except AnalysisException:
         return []
 
 
+CONFORMED_LIST_SCHEMA = ("terminal_id string, city string, address string, "
+                         "snapshot_date date")
+HISTORY_SCHEMA_WITH_DAY = ("terminal_id string, city string, address string, valid_from date, "
+                           "valid_to date, day date")
+
+
 def apply_terminal_lists(spark: SparkSession, lists: DataFrame, root: str) -> DataFrame:
     """Maintain the history under ``root`` by applying each daily list in date order.
 
-    After each day the history is written to its own folder and the day is logged, so a
-    stopped run resumes from the first list not yet applied. Returns the final history.
+    After each day the whole history is written to ``history/day=<day>``; the written days are
+    the progress record, so a stopped run resumes from the first list not yet applied. Returns
+    the final history.
     """
-    conformed = conform_terminals(lists)
+    staged = f"{root}/lists"
+    try:
+        conformed = spark.read.schema(CONFORMED_LIST_SCHEMA).parquet(staged)
+    except AnalysisException:
+        conform_terminals(lists).write.mode("overwrite").partitionBy("snapshot_date").parquet(
+            staged)
+        conformed = spark.read.schema(CONFORMED_LIST_SCHEMA).parquet(staged)
     days = sorted(r.snapshot_date for r in conformed.select("snapshot_date").distinct().collect())
     done = set(_applied_days(spark, root))
     empty = spark.createDataFrame([], "terminal_id string, city string, address string, "
                                       "valid_from date, valid_to date")
     last_done = max(done) if done else None
-    history = (spark.read.parquet(f"{root}/history/day={last_done.isoformat()}")
-               if last_done else empty)
+    history = (spark.read.schema(schemas.TERMINAL_HISTORY).parquet(
+        f"{root}/history/day={last_done.isoformat()}") if last_done else empty)
     for day in days:
         if day in done:
             continue
@@ -74,8 +91,7 @@ def apply_terminal_lists(spark: SparkSession, lists: DataFrame, root: str) -> Da
         out = f"{root}/history/day={day.isoformat()}"
         history_apply(history, snap, day, TERMINAL_KEYS, TERMINAL_TRACKED).select(
             *HISTORY_COLUMNS).write.mode("overwrite").parquet(out)
-        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{root}/applied")
-        history = spark.read.parquet(out)
+        history = spark.read.schema(schemas.TERMINAL_HISTORY).parquet(out)
     return history
 
 

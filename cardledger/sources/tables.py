@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,3 +31,20 @@ def overwrite_partition(rows: DataFrame, path: str, partition: str, value: dt.da
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema; partition columns are typed by the schema."""
     return spark.read.schema(schema).parquet(path)
+
+
+def replace_partitions(spark: SparkSession, staged_path: str, schema: T.StructType, path: str,
+                       partition: str, values) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` with the rows staged at
+    ``staged_path`` (a table partitioned the same way, written by an earlier job).
+
+    Partitions with staged rows are replaced in one dynamic-overwrite write; the others among
+    ``values`` are emptied. Partitions outside ``values`` are untouched.
+    """
+    staged = read_table(spark, staged_path, schema)
+    present = {r[0] for r in staged.select(partition).distinct().collect()}
+    if present:
+        write_partitioned(staged.where(F.col(partition).isin(sorted(present))), path, partition)
+    empty = staged.where(F.lit(False)).drop(partition)
+    for value in sorted(set(values) - present):
+        overwrite_partition(empty, path, partition, value)

@@ -30,7 +30,7 @@ from cardledger.plans.fraud import REPORT_COLUMNS
 from cardledger.plans.staging import conform_with_raw, transaction_rejects
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import TRANSACTIONS_SCHEMA, Feeds
-from cardledger.sources.tables import overwrite_partition, read_table, write_partitioned
+from cardledger.sources.tables import read_table, replace_partitions, write_partitioned
 
 # A derived table: (name, partition column, function from the fact rows of some days to the
 # table's rows for those days).
@@ -50,10 +50,7 @@ def refresh_days(spark: SparkSession, root: str, fact: DataFrame, derived: list[
         rows = fn(fact.where(F.col("txn_date").isin(days)))
         staging = f"{root}/_staging/{name}/{tag}"
         write_partitioned(rows, staging, part)
-        stored = spark.read.parquet(staging)
-        for d in days:
-            overwrite_partition(stored.where(F.col(part) == F.lit(d)).drop(part),
-                                f"{root}/{name}", part, d)
+        replace_partitions(spark, staging, rows.schema, f"{root}/{name}", part, days)
 
 
 class UpsertBatches:
