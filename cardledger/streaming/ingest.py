@@ -21,13 +21,16 @@ from cardledger import schemas
 from cardledger.plans.enrich import Warehouse
 from cardledger.plans.etl import (
     WarehouseRoot,
-    day_candidates,
     fact_changes,
     merge_into_fact,
     refresh_report_days,
 )
 from cardledger.plans.fraud import REPORT_COLUMNS
-from cardledger.plans.staging import conform_with_raw, transaction_rejects
+from cardledger.plans.staging import (
+    conform_with_raw,
+    latest_from_conformed,
+    transaction_rejects,
+)
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import TRANSACTIONS_SCHEMA, Feeds
 from cardledger.sources.tables import read_table, replace_partitions, write_partitioned
@@ -66,18 +69,15 @@ class UpsertBatches:
         transaction_rejects(batch).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
         conformed = conform_with_raw(batch)
         changes_path = f"{self.root}/_changes/{tag}"
-        cands = None
-        for r in conformed.select("file_date").distinct().orderBy("file_date").collect():
-            c = day_candidates(conformed, r.file_date)
-            cands = c if cands is None else cands.unionByName(c)
-        if cands is None:
-            return
-        latest = cands.withColumn("_o", F.struct(
-            F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd"),
-            "file_name"))
-        best = latest.groupBy("txn_id").agg(F.max("_o").alias("_o"))
-        cands = latest.join(best, ["txn_id", "_o"]).drop("_o")
-        fact_changes(wr.fact(), cands).write.mode("overwrite").parquet(changes_path)
+        # the batch's own latest valid version per operation, by (file_date, file_name, line_no)
+        cands = latest_from_conformed(conformed)
+        # A replayed batch reuses the change set measured before its first attempt, so the
+        # merge and the day refreshes below repeat exactly.
+        marker = f"_changes_done/{tag}"
+        if not wr.exists(marker):
+            fact_changes(wr.fact(), cands).write.mode("overwrite").parquet(changes_path)
+            self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(
+                wr.path(marker))
         days = merge_into_fact(wr, changes_path)
         if days:
             days = sorted(set(days) | {d + dt.timedelta(days=1) for d in days})
@@ -122,7 +122,9 @@ def daily_totals(fact_days: DataFrame) -> DataFrame:
 
 
 def terminal_hours(fact_days: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", "txn_ts").cast("timestamp_ntz")
+    ts = F.col("txn_ts")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0),
+                                F.lit(0))
     return fact_days.groupBy("terminal_id", hour.alias("hour_start"), "txn_date").agg(
         F.count(F.lit(1)).alias("txns"), F.count_distinct("card_no").alias("cards"),
         F.coalesce(F.sum(F.when(F.col("result") == "APPROVED", F.col("amount")))

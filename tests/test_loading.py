@@ -67,3 +67,21 @@ def test_day_scan_reads_one_partition_and_four_columns(spark, small_dir):
     assert "PartitionFilters: [isnotnull(txn_date" in plan and "2025-09-15" in plan
     assert "ReadSchema: struct<txn_id:bigint,txn_ts:timestamp_ntz,amount:decimal(18,2),card_no:string>" in plan
     assert df.where(F.col("txn_id").isNull()).count() == 0
+
+
+def test_replayed_micro_batch_repeats_the_same_changes(spark, small_dir):
+    """A batch run twice under one epoch (as after a failure before the checkpoint commit)
+    leaves the fact and the daily totals as one run would."""
+    from cardledger.plans.staging import latest_transactions
+    from cardledger.streaming.ingest import UpsertBatches, daily_totals
+    feeds = Feeds(spark, small_dir)
+    root = new_work_dir(spark, "test-replay")
+    handler = UpsertBatches(spark, root, [("daily_totals", "txn_date", daily_totals)])
+    batch = feeds.transactions
+    handler(batch, 0)
+    first = sorted(spark.read.parquet(f"{root}/daily_totals").collect())
+    handler(batch, 0)
+    assert sorted(spark.read.parquet(f"{root}/daily_totals").collect()) == first
+    got = etl.WarehouseRoot(spark, root).fact()
+    want = latest_transactions(batch)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
