@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.conform import clean_text, strip_whitespace
 from cardledger.operators.latest import latest_per_key
+from cardledger.operators.upsert import upsert
 from cardledger.plans.sqlsteps import SqlStep, with_steps
 from cardledger.sources.feeds import Feeds
 
@@ -102,11 +103,11 @@ def customer_changes(versions: DataFrame, mark) -> DataFrame:
         F.col("n.updated_at").alias("updated_at"))
 
 
-def apply_customer_changes(stored: DataFrame, changed_rows: DataFrame) -> DataFrame:
-    """Type-1 upsert: rows of ``changed_rows`` replace or add to ``stored`` by ``client_id``;
-    clients not in the change set stay as stored."""
-    kept = stored.join(changed_rows.select("client_id"), "client_id", "left_anti")
-    return kept.unionByName(changed_rows.select(*stored.columns))
+def apply_customer_changes(stored: DataFrame, changed_rows: DataFrame,
+                           deleted: DataFrame | None = None) -> DataFrame:
+    """Type-1 upsert: rows of ``changed_rows`` replace or add to ``stored`` by ``client_id``,
+    clients in ``deleted`` are removed, and clients not in the change set stay as stored."""
+    return upsert(stored, changed_rows, ["client_id"], deleted)
 
 
 def customer_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:

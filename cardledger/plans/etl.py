@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.operators.history import history_apply
+from cardledger.operators.upsert import upsert
 from cardledger.plans import dimensions as dims
 from cardledger.plans.enrich import Warehouse, card_profiles
 from cardledger.plans.fraud import REPORT_COLUMNS, fraud_report
@@ -266,8 +267,7 @@ def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
 # ---- daily load ---------------------------------------------------------------------------
 
 def _upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return stored.join(changes.select(key), key, "left_anti").unionByName(
-        changes.select(*stored.columns))
+    return upsert(stored, changes, [key])
 
 
 def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> DataFrame:

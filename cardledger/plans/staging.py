@@ -17,6 +17,7 @@ from cardledger.functions.conform import (
     strip_whitespace,
 )
 from cardledger.operators.latest import latest_per_key
+from cardledger.operators.quality import reasons_of
 from cardledger.plans.sqlsteps import SqlStep, with_steps
 from cardledger.sources.feeds import Feeds
 
@@ -60,7 +61,7 @@ def conform_with_raw(raw: DataFrame) -> DataFrame:
     ts_ok = F.col("txn_ts").isNotNull()
     checks = [(ts_ok, "bad_ts"), (amount_ok, "bad_amount"), (card_ok, "bad_card"),
               (op_ok, "bad_op_type"), (res_ok, "bad_result"), (term_ok, "bad_terminal")]
-    reasons = F.array_compact(F.array(*[F.when(~ok, F.lit(label)) for ok, label in checks]))
+    reasons = reasons_of(checks)
     return raw.select(
         "txn_id", "file_name", "line_no",
         file_date_of(F.col("file_name")).alias("file_date"),

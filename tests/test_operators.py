@@ -110,3 +110,33 @@ def test_approximate_quantiles_within_rank_bounds(spark, data_root):
             lo = min(max(math.ceil((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert xs[lo - 1] <= v <= xs[hi - 1]
+
+
+def test_upsert_inserts_overwrites_deletes_and_keeps(spark):
+    from cardledger.operators.upsert import upsert
+    stored = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
+    changes = spark.createDataFrame([(2, "B"), (4, "D")], "k int, v string")
+    deletes = spark.createDataFrame([(3,)], "k int")
+    got = sorted(tuple(r) for r in upsert(stored, changes, ["k"], deletes).collect())
+    assert got == [(1, "a"), (2, "B"), (4, "D")]
+
+
+def test_customer_changes_applied_give_the_dimension(spark, small_dir):
+    """Applying inserts and updates after a mark to the stored dimension gives the current one."""
+    from cardledger.plans import dimensions as d
+    versions = Warehouse.of(spark, small_dir).feeds.customers
+    mark = F.lit("2025-09-15 00:00:00").cast("timestamp_ntz")
+    stored = d.customer_dimension(versions.where(F.col("updated_at") <= mark))
+    newer = d.customer_dimension(versions.where(F.col("updated_at") > mark))
+    changed = d.customer_changes(versions, mark).where(F.col("action") != "unchanged")
+    applied = d.apply_customer_changes(stored, newer.join(changed.select("client_id"), "client_id"))
+    assert sorted(applied.collect()) == sorted(d.customer_dimension(versions).collect())
+
+
+def test_quality_split_lists_every_failed_check(spark):
+    from cardledger.operators.quality import quality_split
+    df = spark.createDataFrame([(1, 5), (None, -1), (2, None)], "a int, b int")
+    good, bad = quality_split(df, [(F.col("a").isNotNull(), "no_a"), (F.col("b") > 0, "bad_b")])
+    assert [tuple(r) for r in good.collect()] == [(1, 5)]
+    assert sorted(((r.a, r.reasons) for r in bad.collect()), key=str) == sorted(
+        [(None, ["no_a", "bad_b"]), (2, ["bad_b"])], key=str)
