@@ -239,6 +239,20 @@ def fraud_daily_grid_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return fraud_daily_grid(spark, full_report(wh), wh.latest(), GRID_FIRST_DAY, GRID_LAST_DAY)
 
 
+def rule_overlap(report: DataFrame) -> DataFrame:
+    """Which rules fire together: one row per combination of rules hitting a transaction
+    (names sorted, joined with '+'), with the transactions and money involved."""
+    per_txn = report.groupBy("txn_id").agg(
+        F.array_join(F.array_sort(F.collect_set("rule")), "+").alias("rules"),
+        F.first("amount").alias("amount"))
+    return per_txn.groupBy("rules").agg(F.count(F.lit(1)).alias("txns"),
+                                        F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+
+def fraud_rule_overlap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rule_overlap(full_report(Warehouse.of(spark, source_dir)))
+
+
 # DuckDB formulation: the window rules as self joins over the enriched rows.
 FRAUD_REPORT_STEP = SqlStep("fraud_report", """
 SELECT e.txn_id, e.txn_ts, e.card_no, e.client_id, e.full_name, e.document_no, e.amount, r.rule,
@@ -293,3 +307,10 @@ LEFT JOIN (SELECT report_date, rule, count(*) AS hits FROM fraud_report GROUP BY
 LEFT JOIN (SELECT txn_date, count(*) AS txns FROM latest_transactions GROUP BY 1) t
   ON t.txn_date = g.report_date
 """, FRAUD_REPORT_STEP)
+
+FRAUD_RULE_OVERLAP_SQL = with_steps("""
+SELECT rules, count(*) AS txns, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM (SELECT txn_id, string_agg(rule, '+' ORDER BY rule) AS rules, any_value(amount) AS amount
+      FROM fraud_report GROUP BY txn_id) t
+GROUP BY rules
+""", FRAUD_REPORT_STEP)
