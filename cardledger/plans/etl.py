@@ -29,6 +29,7 @@ from cardledger.plans import dimensions as dims
 from cardledger.plans.enrich import Warehouse, card_profiles
 from cardledger.plans.fraud import REPORT_COLUMNS, fraud_report
 from cardledger.plans.staging import (
+    CONFORM_TRANSACTIONS_STEP,
     LATEST_COLUMNS,
     LATEST_TRANSACTIONS_STEP,
     VERSION_FIELDS,
@@ -426,7 +427,7 @@ def fact_merge_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- DuckDB formulations ----------------------------------------------------------------------
 
 FACT_MERGE_DAY_SQL = f"""
-WITH {LATEST_TRANSACTIONS_STEP.needs[0].name} AS ({LATEST_TRANSACTIONS_STEP.needs[0].body}),
+WITH conform_transactions AS ({CONFORM_TRANSACTIONS_STEP.body}),
 stored AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY file_date DESC,
                                               file_name DESC, line_no DESC) AS rn
@@ -481,7 +482,7 @@ def _log_sql(days: str) -> str:
     from cardledger.plans.dimensions import BLOCKLIST_DIMENSION_STEP
     from cardledger.plans.sqlsteps import SqlStep, with_steps
     from cardledger.plans.terminals import TERMINAL_HISTORY_STEP
-    versions = SqlStep("versions", _VERSIONS, (LATEST_TRANSACTIONS_STEP.needs[0],))
+    versions = SqlStep("versions", _VERSIONS, (CONFORM_TRANSACTIONS_STEP,))
     return with_steps(_LOG_BODY.replace("<days>", days), versions, TERMINAL_HISTORY_STEP,
                       BLOCKLIST_DIMENSION_STEP)
 

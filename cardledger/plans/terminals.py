@@ -70,13 +70,11 @@ def apply_terminal_lists(spark: SparkSession, lists: DataFrame, root: str) -> Da
     the progress record, so a stopped run resumes from the first list not yet applied. Returns
     the final history.
     """
+    # The lists are conformed once per run into a day-partitioned staging table, so each day
+    # reads only its own list; it is rewritten on every run, since new lists may have arrived.
     staged = f"{root}/lists"
-    try:
-        conformed = spark.read.schema(CONFORMED_LIST_SCHEMA).parquet(staged)
-    except AnalysisException:
-        conform_terminals(lists).write.mode("overwrite").partitionBy("snapshot_date").parquet(
-            staged)
-        conformed = spark.read.schema(CONFORMED_LIST_SCHEMA).parquet(staged)
+    conform_terminals(lists).write.mode("overwrite").partitionBy("snapshot_date").parquet(staged)
+    conformed = spark.read.schema(CONFORMED_LIST_SCHEMA).parquet(staged)
     days = sorted(r.snapshot_date for r in conformed.select("snapshot_date").distinct().collect())
     done = set(_applied_days(spark, root))
     empty = spark.createDataFrame([], "terminal_id string, city string, address string, "

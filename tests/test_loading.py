@@ -85,3 +85,29 @@ def test_replayed_micro_batch_repeats_the_same_changes(spark, small_dir):
     got = etl.WarehouseRoot(spark, root).fact()
     want = latest_transactions(batch)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_history_apply_resumes_after_a_stop(spark, small_dir):
+    """Lists applied up to a day, then the run restarted on all lists, equal the rebuild."""
+    from cardledger.plans import terminals
+    lists = Feeds(spark, small_dir).terminals
+    root = new_work_dir(spark, "test-history-resume")
+    terminals.apply_terminal_lists(spark, lists.where(F.col("snapshot_date") <= "2025-09-05"),
+                                   root)
+    final = terminals.apply_terminal_lists(spark, lists, root)
+    assert sorted(final.collect(), key=str) == sorted(terminals.terminal_history(lists).collect(),
+                                                      key=str)
+
+
+def test_daily_report_reads_only_its_day_and_look_back(spark, small_dir):
+    from cardledger.plans import fraud
+    from cardledger.plans.enrich import Warehouse
+    from cardledger.sources.tables import write_partitioned
+    wh = Warehouse.of(spark, small_dir)
+    path = new_work_dir(spark, "test-daily-scan")
+    write_partitioned(wh.latest(), path, "txn_date")
+    df = fraud.report_from_fact(spark, path, wh.card_profiles(), wh.terminal_history(),
+                                dt.date(2025, 9, 15))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(txn_date" in plan
+    assert "2025-09-14" in plan and "2025-09-15" in plan
