@@ -202,7 +202,8 @@ def build_warehouse(spark: SparkSession, src: Sources, root: str, load: str = "f
                                 <= F.lit(src.day.strftime("%Y%m%d")))
     write_partitioned(rejects.withColumn("file_date", F.to_date(F.regexp_extract(
         "file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")), wr.path("rejects"), "file_date")
-    write_partitioned(latest_from_conformed(conformed), wr.path("transactions"), "txn_date")
+    write_partitioned(latest_from_conformed(conformed), wr.path("transactions"), "txn_date",
+                      cluster_by="txn_id")
     stored = {n: wr.dimension(n, load, DIM_SCHEMAS[n]) for n in DIMENSIONS}
     profiles = card_profiles(stored["cards"], stored["accounts"], stored["customers"],
                              stored["blocklist"])
@@ -224,6 +225,19 @@ def day_candidates(conformed: DataFrame, day: dt.date) -> DataFrame:
     return latest_from_conformed(conformed.where(F.col("file_date") == F.lit(day)))
 
 
+def stored_versions_of(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The stored rows that may share an id with ``candidates``.
+
+    Ids grow with time, and the fact is written sorted by id inside each day, so a literal id
+    range lets the Parquet scan skip the row groups of older days by their statistics; the
+    range holds every candidate id, so nothing is missed.
+    """
+    lo, hi = candidates.agg(F.min("txn_id"), F.max("txn_id")).first()
+    if lo is None:
+        return fact.where(F.lit(False))
+    return fact.where(F.col("txn_id").between(F.lit(lo), F.lit(hi)))
+
+
 def fact_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Operations whose stored version changes: ``insert`` (unknown), ``update`` (a tracked
     field differs) or ``refresh`` (same values re-delivered in a later file, which only moves
@@ -261,7 +275,7 @@ def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
     staging = changes_path + "-merged"
     write_partitioned(merged, staging, "txn_date")
     replace_partitions(spark, staging, schemas.TRANSACTIONS, wr.path("transactions"), "txn_date",
-                       days)
+                       days, cluster_by="txn_id")
     return days
 
 
@@ -319,8 +333,9 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     changes_path = f"{root}/_changes/load={load}"
     marker = f"_changes_done/load={load}"
     if not wr.exists(marker):
-        fact_changes(wr.fact(), day_candidates(conformed, day)).write.mode("overwrite").parquet(
-            changes_path)
+        cands = day_candidates(conformed, day)
+        fact_changes(stored_versions_of(wr.fact(), cands), cands).write.mode(
+            "overwrite").parquet(changes_path)
         spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
             wr.path(marker))
     changes = spark.read.parquet(changes_path)
@@ -416,9 +431,10 @@ def fact_merge_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wr = WarehouseRoot(spark, root)
     conformed = conform_with_raw(feeds.transactions)
     before = latest_from_conformed(conformed.where(F.col("file_date") < F.lit(LOAD_DAY)))
-    write_partitioned(before, wr.path("transactions"), "txn_date")
+    write_partitioned(before, wr.path("transactions"), "txn_date", cluster_by="txn_id")
     changes_path = f"{root}/_changes/load={LOAD_DAY}"
-    fact_changes(wr.fact(), day_candidates(conformed, LOAD_DAY)).write.parquet(changes_path)
+    cands = day_candidates(conformed, LOAD_DAY)
+    fact_changes(stored_versions_of(wr.fact(), cands), cands).write.parquet(changes_path)
     merge_into_fact(wr, changes_path)
     return spark.read.parquet(changes_path).where(F.col("action") != "refresh").select(
         "txn_id", "action", "txn_ts", "amount", "card_no", "op_type", "result", "terminal_id")

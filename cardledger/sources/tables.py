@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite",
+                      cluster_by: str | None = None) -> None:
     """Write ``df`` partitioned by ``partition`` without moving rows between tasks.
 
-    Each task sorts its rows by the partition column, so it keeps one file open at a time; a
-    busy day is written by many tasks in parallel rather than funnelled into one.
+    Each task sorts its rows by the partition column (then ``cluster_by``), so it keeps one file
+    open at a time and, with ``cluster_by``, writes row groups with narrow min/max statistics
+    on that column; a busy day is written by many tasks in parallel rather than funnelled into
+    one.
     """
-    (df.sortWithinPartitions(partition).write.mode(mode)
+    order = [partition] + ([cluster_by] if cluster_by else [])
+    (df.sortWithinPartitions(*order).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
@@ -34,7 +38,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def replace_partitions(spark: SparkSession, staged_path: str, schema: T.StructType, path: str,
-                       partition: str, values) -> None:
+                       partition: str, values, cluster_by: str | None = None) -> None:
     """Replace the partitions ``values`` of the table at ``path`` with the rows staged at
     ``staged_path`` (a table partitioned the same way, written by an earlier job).
 
@@ -44,7 +48,8 @@ def replace_partitions(spark: SparkSession, staged_path: str, schema: T.StructTy
     staged = read_table(spark, staged_path, schema)
     present = {r[0] for r in staged.select(partition).distinct().collect()}
     if present:
-        write_partitioned(staged.where(F.col(partition).isin(sorted(present))), path, partition)
+        write_partitioned(staged.where(F.col(partition).isin(sorted(present))), path, partition,
+                          cluster_by=cluster_by)
     empty = staged.where(F.lit(False)).drop(partition)
     for value in sorted(set(values) - present):
         overwrite_partition(empty, path, partition, value)

@@ -24,6 +24,7 @@ from cardledger.plans.etl import (
     fact_changes,
     merge_into_fact,
     refresh_report_days,
+    stored_versions_of,
 )
 from cardledger.plans.fraud import REPORT_COLUMNS
 from cardledger.plans.staging import (
@@ -75,7 +76,8 @@ class UpsertBatches:
         # merge and the day refreshes below repeat exactly.
         marker = f"_changes_done/{tag}"
         if not wr.exists(marker):
-            fact_changes(wr.fact(), cands).write.mode("overwrite").parquet(changes_path)
+            fact_changes(stored_versions_of(wr.fact(), cands), cands).write.mode(
+                "overwrite").parquet(changes_path)
             self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(
                 wr.path(marker))
         days = merge_into_fact(wr, changes_path)

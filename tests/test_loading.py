@@ -111,3 +111,18 @@ def test_daily_report_reads_only_its_day_and_look_back(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(txn_date" in plan
     assert "2025-09-14" in plan and "2025-09-15" in plan
+
+
+def test_stored_version_lookup_pushes_the_id_range_to_the_scan(spark, small_dir):
+    from cardledger.plans.enrich import Warehouse
+    from cardledger.sources.tables import write_partitioned
+    wh = Warehouse.of(spark, small_dir)
+    root = new_work_dir(spark, "test-lookup")
+    write_partitioned(wh.latest(), f"{root}/transactions", "txn_date", cluster_by="txn_id")
+    wr = etl.WarehouseRoot(spark, root)
+    cands = wh.latest().where(F.col("txn_date") == "2025-09-20")
+    stored = etl.stored_versions_of(wr.fact(), cands)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(txn_id," in plan and "LessThanOrEqual(txn_id," in plan
+    ids = {r.txn_id for r in cands.select("txn_id").collect()}
+    assert ids <= {r.txn_id for r in stored.select("txn_id").collect()}
