@@ -1,9 +1,10 @@
 """User-supplied Python logic run by Spark: a vectorised column function (Luhn checksum) and a
-per-group function (card activity bursts).
+per-group burst rule (card activity bursts).
 
-Both run on Arrow batches. The per-group function only ever sees one card's rows of one time
-slice plus a bounded look-back (``operators.timeslice``), never a whole card, so a card with a
-very large number of transactions cannot overload one Python worker.
+Both run on Arrow batches. The burst rule walks each partition's (card, time slice) groups in
+sorted order, one batch at a time, each slice with a bounded look-back
+(``operators.timeslice``); no group is ever materialised whole, so a card with a very large
+number of transactions cannot overload one Python worker.
 """
 
 from __future__ import annotations
@@ -57,51 +58,63 @@ BURST_SLICE_MINUTES = 24 * 60
 
 BURST_COLUMNS = "card_no string, _slice long, txn_id long, txn_ts timestamp_ntz, " \
     "amount decimal(18,2), result string, _local int"
+_BURST_KEEP = ["card_no", "_slice", "txn_id", "txn_ts", "amount", "result"]
 
 
-def burst_starts(pdf: pd.DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> pd.DataFrame:
-    """Number the bursts that start within one time slice, for every card in the group.
+def burst_starts(batches, gap_minutes: int = BURST_GAP_MINUTES):
+    """Number the bursts that start within each (card, time slice), over a sorted partition.
 
-    Receives the slice's rows of a set of cards plus their look-back rows from the previous
-    slice (``_own`` false). A row starts a burst when it is its card's first row here or more
-    than ``gap_minutes`` after the card's row before it. Returns the owned rows with ``_local``,
-    the running count of starts among each card's owned rows.
+    Receives the partition's rows as pandas batches, ordered by card, slice, time and id; a
+    slice's rows are preceded by look-back rows of the previous slice (``_own`` false). A row
+    starts a burst when it is the first of its (card, slice) or more than ``gap_minutes`` after
+    the row before it. Yields the owned rows with ``_local``, the running count of starts among
+    the owned rows of their (card, slice). State is carried across batch edges, so a (card,
+    slice) of any size streams through without being held whole.
     """
-    pdf = pdf.sort_values(["card_no", "_ts_us", "txn_id"], kind="mergesort")
-    card = pdf["card_no"].to_numpy()
-    ts = pdf["_ts_us"].to_numpy()
-    new_card = np.ones(len(pdf), dtype=bool)
-    new_card[1:] = card[1:] != card[:-1]
-    gap = np.zeros(len(pdf), dtype=np.int64)
-    gap[1:] = ts[1:] - ts[:-1]
-    start = new_card | (gap > gap_minutes * MICROS_PER_MINUTE)
-    own = pdf["_own"].to_numpy(dtype=bool)
-    out = pdf.loc[own, ["card_no", "_slice", "txn_id", "txn_ts", "amount", "result"]].copy()
-    out["_local"] = (pd.Series(start[own].astype(np.int32), index=out.index)
-                     .groupby(out["card_no"].to_numpy()).cumsum().astype(np.int32))
-    return out
+    gap_us = gap_minutes * MICROS_PER_MINUTE
+    last_key, last_ts, last_local = None, 0, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        card = pdf["card_no"].to_numpy(dtype=object)
+        slc = pdf["_slice"].to_numpy(dtype=np.int64)
+        ts = pdf["_ts_us"].to_numpy(dtype=np.int64)
+        own = pdf["_own"].to_numpy(dtype=bool)
+        same = np.zeros(len(pdf), dtype=bool)
+        same[1:] = (card[1:] == card[:-1]) & (slc[1:] == slc[:-1])
+        same[0] = last_key == (card[0], slc[0])
+        prev_ts = np.empty(len(pdf), dtype=np.int64)
+        prev_ts[1:] = ts[:-1]
+        prev_ts[0] = last_ts
+        start = ~same | (ts - prev_ts > gap_us)
+        group = np.cumsum(~same)
+        local = pd.Series((start & own).astype(np.int64)).groupby(group).cumsum().to_numpy()
+        if same[0]:
+            local[group == 0] += last_local
+        last_key, last_ts, last_local = (card[-1], slc[-1]), ts[-1], int(local[-1])
+        out = pdf.loc[own, _BURST_KEEP].copy()
+        out["_local"] = local[own].astype(np.int32)
+        yield out
 
 
 def card_bursts(latest: DataFrame, gap_minutes: int = BURST_GAP_MINUTES,
-                slice_minutes: int = BURST_SLICE_MINUTES, buckets: int | None = None) -> DataFrame:
+                slice_minutes: int = BURST_SLICE_MINUTES) -> DataFrame:
     """Bursts of each card's activity separated by quiet gaps.
 
-    1. ``burst_starts`` runs per (card hash bucket, time slice) group - many cards per call,
-       one slice of each plus a look-back of one gap - and numbers the bursts starting inside
-       the slice. A group never holds more than one slice of any card.
+    1. Rows are clustered by (card, time slice) with a look-back of one gap copied from the
+       previous slice, sorted, and ``burst_starts`` numbers the bursts starting inside each
+       slice in one streaming pass per partition.
     2. ``burst_no`` adds the starts of the card's earlier slices, from a table of one row per
        active (card, slice), so no step orders all of one card's rows together.
     3. Bursts are aggregated with a partial, map-side aggregation.
     """
-    spark = latest.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = latest.select("txn_id", "card_no", "txn_ts", "amount", "result").withColumn(
         "_ts_us", epoch_micros("txn_ts"))
     sliced = time_sliced(base, "_ts_us", gap_minutes * MICROS_PER_MINUTE,
-                         slice_minutes * MICROS_PER_MINUTE).withColumn(
-        "_bucket", F.pmod(F.xxhash64("card_no"), F.lit(buckets)))
-    rows = sliced.groupBy("_bucket", "_slice").applyInPandas(
-        lambda pdf: burst_starts(pdf, gap_minutes), BURST_COLUMNS)
+                         slice_minutes * MICROS_PER_MINUTE)
+    ordered = sliced.repartition("card_no", "_slice").sortWithinPartitions(
+        "card_no", "_slice", "_ts_us", "txn_id")
+    rows = ordered.mapInPandas(lambda it: burst_starts(it, gap_minutes), BURST_COLUMNS)
     per_slice = rows.groupBy("card_no", "_slice").agg(F.max("_local").alias("_starts"))
     earlier = Window.partitionBy("card_no").orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -140,3 +140,14 @@ def test_quality_split_lists_every_failed_check(spark):
     assert [tuple(r) for r in good.collect()] == [(1, 5)]
     assert sorted(((r.a, r.reasons) for r in bad.collect()), key=str) == sorted(
         [(None, ["no_a", "bad_b"]), (2, ["bad_b"])], key=str)
+
+
+def test_bursts_are_exact_across_arrow_batch_edges(spark, small_dir):
+    """Tiny Arrow batches split (card, slice) groups across many batch edges."""
+    from cardledger.plans import udfs
+    from tests.support import assert_same
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_same(udfs.udf_grouped_job(spark, small_dir), small_dir, udfs.UDF_GROUPED_SQL)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
