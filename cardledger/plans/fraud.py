@@ -10,7 +10,8 @@
 
 Rules 3 and 4 are per-card windows over a bounded look-back. They are evaluated together in one
 shuffle over ``(card_no, time slice)`` partitions (see ``operators.timeslice``), so a card with
-a huge number of transactions is spread over many tasks. A daily run reads its day plus the
+a huge number of transactions is spread over many tasks, and only cumulative windows are used,
+so the work per task is linear in its rows. A daily run reads its day plus the
 look-back and gives the same hits as a full run; every flag is ``coalesce``d to false so rows
 near the start of the input never differ between the two.
 """
@@ -92,12 +93,52 @@ def with_sequence_flags(txns: DataFrame, rules: FraudRules = DEFAULT_RULES,
                        <= F.lit(rules.probe_minutes * MICROS_PER_MINUTE))
         flags["amount_probing"] = F.coalesce(cond, F.lit(False))
     if city:
-        w_range = (Window.partitionBy(*part).orderBy("_ts_us")
-                   .rangeBetween(-rules.city_minutes * MICROS_PER_MINUTE, 0))
-        moved = F.col("city").isNotNull() & (F.min("city").over(w_range)
-                                             != F.max("city").over(w_range))
+        sliced = with_city_edges(sliced, part)
+        near = F.lit(rules.city_minutes * MICROS_PER_MINUTE)
+        moved = F.col("city").isNotNull() & (
+            (F.col("_ts_us") - F.col("_before_run_us") <= near)
+            | (F.col("_after_run_us") == F.col("_ts_us")))
         flags["city_change"] = F.coalesce(moved, F.lit(False))
-    return sliced.withColumns(flags).where("_own").drop("_ts_us", "_slice", "_own")
+    return sliced.withColumns(flags).where("_own").drop(
+        "_ts_us", "_slice", "_own", "_before_run_us", "_after_run_us")
+
+
+def with_city_edges(rows: DataFrame, part: list[str]) -> DataFrame:
+    """For each row with a known city, the times of the nearest known-city rows of another
+    city on either side, in (time, id) order within ``part``.
+
+    Known cities form runs of equal values. The latest earlier row with another city is the
+    row just before the current run (``_before_run_us``); the earliest later one is the row just
+    after it (``_after_run_us``). Only cumulative windows are used, so each is one pass over
+    the sorted rows, whatever the number of rows in a time frame.
+    """
+    known_ts = F.when(F.col("city").isNotNull(), F.col("_ts_us"))
+    asc = Window.partitionBy(*part).orderBy(F.col("_ts_us").asc(), F.col("txn_id").asc())
+    desc = Window.partitionBy(*part).orderBy(F.col("_ts_us").desc(), F.col("txn_id").desc())
+
+    # ascending: the row before each run
+    b_before = asc.rowsBetween(Window.unboundedPreceding, -1)
+    b_upto = asc.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "_pc": F.last("city", ignorenulls=True).over(b_before),
+        "_pt": F.last(known_ts, ignorenulls=True).over(b_before)})
+    rows = rows.withColumn("_mark", F.when(
+        F.col("city").isNotNull() & (F.col("_pc").isNull() | (F.col("_pc") != F.col("city"))),
+        F.struct(F.when(F.col("_pc").isNotNull(), F.col("_pt")).alias("t"))))
+    rows = rows.withColumn("_before_run_us", F.when(
+        F.col("city").isNotNull(), F.last("_mark", ignorenulls=True).over(b_upto).getField("t")))
+    # descending: the row after each run
+    a_before = desc.rowsBetween(Window.unboundedPreceding, -1)
+    a_upto = desc.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "_nc": F.last("city", ignorenulls=True).over(a_before),
+        "_nt": F.last(known_ts, ignorenulls=True).over(a_before)})
+    rows = rows.withColumn("_mark2", F.when(
+        F.col("city").isNotNull() & (F.col("_nc").isNull() | (F.col("_nc") != F.col("city"))),
+        F.struct(F.when(F.col("_nc").isNotNull(), F.col("_nt")).alias("t"))))
+    rows = rows.withColumn("_after_run_us", F.when(
+        F.col("city").isNotNull(), F.last("_mark2", ignorenulls=True).over(a_upto).getField("t")))
+    return rows.drop("_pc", "_pt", "_mark", "_nc", "_nt", "_mark2")
 
 
 def evaluate_rules(latest: DataFrame, profiles: DataFrame, history: DataFrame,
