@@ -44,9 +44,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardl
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a local master with no such setting, a fresh temporary folder is created and set as the
-    checkpoint folder. On a cluster the setting is required, because machine-local folders are
-    not visible to every executor.
+    On a local master with no such setting, a fresh temporary folder becomes the checkpoint
+    folder. On a cluster the setting is required, because machine-local folders are not visible
+    to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -56,7 +56,6 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="cardledger-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
