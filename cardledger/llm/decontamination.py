@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import packed, prepare, read_documents, unpacked
+from cardledger.llm.texts import let, packed, prepare, read_documents, unpacked
 
 # Five words each; a replaced word spoils few of the seeds around it.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
@@ -27,18 +27,19 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _seeds(df: DataFrame, words: str, masks: Sequence[Sequence[int]], *keep: str) -> DataFrame:
-    """One row per mask and word position with ``seed`` and ``at``."""
-    def hashes(number: int, mask: Sequence[int]) -> Column:
-        last = F.size(words) - 1 - max(mask)
-        at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(at, lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + m) for m in mask]))
+def _seeds(df: DataFrame, words: Column, masks: Sequence[Sequence[int]], *keep: str) -> DataFrame:
+    """One row per mask and word position with ``seed`` and ``at``.
 
-    rows = [df.select(*keep, F.posexplode(hashes(n, m)).alias("at", "seed")) for n, m in enumerate(masks)]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.union(r)
-    return out
+    Words are hashed once. Each position then gets the hashes that the masks look at side by side,
+    so the seeds are computed on plain columns.
+    """
+    ahead = sorted({m for mask in masks for m in mask})
+    hashed = df.select(*keep, F.transform(words, lambda w: F.xxhash64(w)).alias("h"))
+    beside = F.arrays_zip(*[F.slice("h", F.lit(m + 1), F.size("h")).alias(f"w{m}") for m in ahead])
+    rows = hashed.where(F.size("h") > 0).select(*keep, F.posexplode(beside).alias("at", "w"))
+    seeds = F.array(*[F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"w.w{m}") for m in mask]))
+                      for n, mask in enumerate(masks)])
+    return rows.select(*keep, "at", F.explode(seeds).alias("seed")).where("seed IS NOT NULL")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -55,21 +56,24 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     tests = (items.select(F.col(item_id).alias("item_id"), words_of(F.col(item_text)).alias("item"))
              .where(F.col("item_id").isNotNull() & (F.size("item") > max(map(max, masks)))).distinct())
-    wanted = _seeds(tests, "item", masks, "item_id").withColumnRenamed("at", "item_at")
+    wanted = _seeds(tests, F.col("item"), masks, "item_id").withColumnRenamed("at", "item_at")
     if wanted.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
-    hits = (_seeds(docs.select("doc_id", words_of(F.col("text")).alias("words")), "words", masks, "doc_id")
+    hits = (_seeds(docs, words_of(F.col("text")), masks, "doc_id")
             .join(wanted, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct())
-    near = hits.join(tests, "item_id").join(docs, "doc_id").withColumn("words", words_of(F.col("text")))
+    near = hits.join(tests, "item_id").join(docs, "doc_id")
+    padded = F.concat(F.array_repeat(F.lit(""), F.greatest(-F.col("shift"), F.lit(0))), words_of(F.col("text")))
+    beside = F.slice(padded, F.greatest("shift", F.lit(0)) + 1, F.size("item"))
+    equal = F.zip_with("item", beside, lambda a, b: F.when(a == b, 1).otherwise(0))
     size = F.least(F.size("item"), F.lit(passage_words))
-    equal = F.transform("item", lambda w, i: F.when(
-        (F.col("shift") + i >= 0) & (F.get("words", F.col("shift") + i) == w), 1).otherwise(0))
-    counts = F.transform(F.sequence(F.lit(0), F.size("item") - F.col("size")), lambda i: F.struct(
-        (F.aggregate(F.slice("equal", i + 1, F.col("size")), F.lit(0), lambda a, x: a + x) / F.col("size")).alias("similarity"),
-        (-(F.col("shift") + i)).alias("back")))
-    best = near.select("doc_id", "item_id", "shift", "item", size.alias("size"), equal.alias("equal")).select(
-        "doc_id", "item_id", F.array_max(counts).alias("best"))
+
+    def best_place(flags: Column) -> Column:
+        return F.array_max(F.transform(F.sequence(F.lit(0), F.size("item") - size), lambda i: F.struct(
+            (F.aggregate(F.slice(flags, i + 1, size), F.lit(0), lambda a, x: a + x) / size).alias("similarity"),
+            (-(F.col("shift") + i)).alias("back"))))
+
+    best = near.select("doc_id", "item_id", let(equal, best_place).alias("best"))
     return (best.where(F.col("best.similarity") >= similarity).groupBy("doc_id", "item_id")
             .agg(F.max("best").alias("best"))
             .select("doc_id", "item_id", F.greatest(-F.col("best.back"), F.lit(0)).alias("first_word"), "best.similarity"))

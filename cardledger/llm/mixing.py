@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import packed, read_documents, unpacked
+from cardledger.llm.texts import let, packed, read_documents, unpacked
 
 MAX_REPEATS = 2.0
 BLOCKS = 1024
@@ -40,7 +40,7 @@ def mixture(sizes: DataFrame, entropy: float | None = None, max_repeats: float |
 
     def weights(power: Column) -> Column:
         raised = F.transform("q", lambda q: F.pow(q, power))
-        return F.transform(raised, lambda x: x / _total(raised))
+        return let(_total(raised), lambda total: F.transform(raised, lambda x: x / total))
 
     def too_flat(power: Column) -> Column:
         if entropy is not None:

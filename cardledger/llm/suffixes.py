@@ -32,15 +32,18 @@ LENGTH = 200
 # Neighbouring anchor offsets whose windows share a core.
 STEP = 16
 
-RUNS = "anchor long, span long, id long, mark long, start long, windows int, lead int"
-CORES = ("anchor long, core long, id long, mark long, first long, low int, high int, "
+# ``place`` packs a run's first start, its windows less 1 and the distance to its anchor, to keep
+# the longest table of the job narrow.
+RUNS = "anchor long, span long, id long, mark int, place long"
+PLACE = {"start": "place >> 16", "windows": "CAST((place >> 8 & 255) + 1 AS int)", "lead": "CAST(place & 255 AS int)"}
+CORES = ("anchor long, core long, id long, mark int, first long, low int, high int, "
          "before binary, after binary")
 KEPT = "id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>"
 
 
 def _runs(length: int):
-    schema = pa.schema([*[(n, pa.int64()) for n in ("anchor", "span", "id", "mark", "start")],
-                        ("windows", pa.int32()), ("lead", pa.int32())])
+    schema = pa.schema([("anchor", pa.int64()), ("span", pa.int64()), ("id", pa.int64()), ("mark", pa.int32()),
+                        ("place", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,8 +54,8 @@ def _runs(length: int):
                 spans = [xxhash.xxh3_64_intdigest(data[a : a + n + length - 1])
                          for a, n in zip(starts.tolist(), counts.tolist(), strict=True)]
                 yield arrow_batch(schema, [
-                    signed(anchors), signed(spans), [key] * len(spans), np.full(len(spans), mark),
-                    starts, counts.astype(np.int32), (places - starts).astype(np.int32)])
+                    signed(anchors), signed(spans), [key] * len(spans), np.full(len(spans), mark, np.int32),
+                    starts << 16 | (counts - 1) << 8 | (places - starts)])
     return run
 
 
@@ -73,8 +76,8 @@ def _cores(length: int):
     ``first`` is the earliest start that the core's windows could have, ``low`` to ``high`` are
     the starts, counted from there, that the run has.
     """
-    schema = pa.schema([*[(n, pa.int64()) for n in ("anchor", "core", "id", "mark", "first")],
-                        ("low", pa.int32()), ("high", pa.int32()), ("before", pa.binary()),
+    schema = pa.schema([*[(n, pa.int64()) for n in ("anchor", "core", "id")], ("mark", pa.int32()),
+                        ("first", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("before", pa.binary()),
                         ("after", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +145,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     character) and ``spans`` (maximal cut runs, end exclusive). Ids are whole numbers; rows with a
     null or a repeated id are texts of their own, so equal rows repeat each other. A null text is
     an empty one and keeps nothing; texts shorter than ``length`` stay whole. Only the two named
-    columns are read. ``length`` must be 96 to 300.
+    columns are read. ``length`` must be 64 to 280.
     """
-    if not ANCHOR + 2 * STEP <= length <= 300:
-        raise ValueError("length must be 96 to 300")
+    if not ANCHOR + 2 * STEP <= length <= 280:
+        raise ValueError("length must be 64 to 280")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(data).alias("mark"), data.alias("data"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.hash(data).alias("mark"), data.alias("data"))
     runs = rows.mapInArrow(_runs(length), RUNS)
     anchors = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
                .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("settled")))
@@ -156,13 +159,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     open_runs = shared.where(~F.col("settled"))
     spans = open_runs.groupBy("anchor", "span").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("id", "mark", "start", "windows", "lead", "anchor")).alias("one"))
-    whole = shared.where("settled").select("id", "mark", "start", "windows").union(
-        open_runs.join(spans.where("n > 1"), ["anchor", "span"], "left_semi")
-        .select("id", "mark", "start", "windows"))
-
-    texts = rows.mapInArrow(_pressed, "id long, mark long, n_bytes long, pressed binary")
-    samples = _per_text(spans.select("one.*"), "anchor", "start", "windows", "lead")
+        F.min(F.struct("id", "mark", "place")).alias("one"))
+    whole = shared.where("settled").select("id", "mark", "place").union(
+        open_runs.join(spans.where("n > 1"), ["anchor", "span"], "left_semi").select("id", "mark", "place"))
+    whole = whole.select("id", "mark", *[F.expr(PLACE[c]).alias(c) for c in ("start", "windows")])
+
+    texts = rows.mapInArrow(_pressed, "id long, mark int, n_bytes long, pressed binary")
+    samples = _per_text(spans.select("anchor", "one.*").select("anchor", "id", "mark", *[
+        F.expr(e).alias(c) for c, e in PLACE.items()]), "anchor", *PLACE)
     cores = stored(_beside(texts, samples, "inner").mapInArrow(_cores(length), CORES), "repeat-cores")
     again = cores.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     windows = (cores.join(again, ["anchor", "core"], "left_semi")

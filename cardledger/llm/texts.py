@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +49,11 @@ def signed(hashes) -> pa.Array:
     return pa.array(np.asarray(hashes, np.uint64).view(np.int64))
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, even where a lambda uses it for each element."""
+    return F.transform(F.array(value), then)[0]
+
+
 def packed(df: DataFrame, **columns: Column) -> DataFrame:
     """The whole row as one struct ``record`` beside new ``columns``.
 

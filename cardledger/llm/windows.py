@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-ANCHOR = 64
+ANCHOR = 32
 # Windows handled at a time; a longer text is cut into overlapping blocks.
 BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
