@@ -17,6 +17,10 @@ and a rerun recomputes the same content from the last logged state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +40,7 @@ from cardledger.plans.staging import (
     conform_with_raw,
     file_date_of,
     latest_from_conformed,
+    rejected_lines,
     transaction_rejects,
     valid_lines,
 )
@@ -47,7 +52,7 @@ from cardledger.plans.terminals import (
     terminal_history,
 )
 from cardledger.session import new_work_dir
-from cardledger.sources.feeds import Feeds
+from cardledger.sources.feeds import Feeds, files_of_day
 from cardledger.sources.tables import (
     overwrite_partition,
     read_table,
@@ -137,6 +142,22 @@ class WarehouseRoot:
         done = [d for d in [*self.logged_days(), *built] if d < day]
         return max(done) if done else None
 
+    def loads(self) -> list[dt.date]:
+        """Days whose change set is stored and complete."""
+        return [r[0] for r in self.spark.read.schema("load string").parquet(
+            self.path("_changes_done")).select(F.col("load").cast("date")).distinct().collect()]
+
+    def reported_before(self, day: dt.date) -> dt.date | None:
+        """The last load before ``day`` that the fraud report takes into account."""
+        try:
+            reported = [r.day for r in self.spark.read.schema("day date").parquet(
+                self.path("_reported")).distinct().collect()]
+        except AnalysisException:
+            reported = []
+        built = [dt.date.fromisoformat(r.load) for r in
+                 self.build_log().select("load").distinct().collect() if r.load[:1].isdigit()]
+        return max((d for d in [*reported, *built] if d < day), default=None)
+
     def append_log(self, row: DataFrame) -> None:
         """Record a completed load; a rerun replaces its own entry instead of adding one."""
         day = row.first().load_date
@@ -260,7 +281,12 @@ def fact_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
-    """Rewrite only the day partitions that the stored change set touches; returns them."""
+    """Rewrite only the day partitions that the stored change set touches; returns them.
+
+    The merged days are staged completely before any is replaced. A run that ends while days are
+    being replaced may leave one without rows, so the next run finishes from the staged days and
+    does not merge with the damaged table.
+    """
     spark = wr.spark
     changes = spark.read.parquet(changes_path)
     days = sorted({r.d for r in changes.select(F.col("txn_date").alias("d")).union(
@@ -268,28 +294,60 @@ def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
     ).distinct().collect()})
     if not days:
         return []
-    fact = wr.fact()
-    touched = fact.where(F.col("txn_date").isin(days))
-    merged = touched.join(changes.select("txn_id"), "txn_id", "left_anti").unionByName(
-        changes.select(*LATEST_COLUMNS))
-    staging = changes_path + "-merged"
-    write_partitioned(merged, staging, "txn_date")
-    replace_partitions(spark, staging, schemas.TRANSACTIONS, wr.path("transactions"), "txn_date",
-                       days, cluster_by="txn_id")
+    step = MergeStep(spark, f"{changes_path}-merge-step")
+    attempt = step.staged()
+    if attempt is None:
+        attempt = uuid.uuid4().hex
+        touched = wr.fact().where(F.col("txn_date").isin(days))
+        merged = touched.join(changes.select("txn_id"), "txn_id", "left_anti").unionByName(
+            changes.select(*LATEST_COLUMNS))
+        write_partitioned(merged, f"{changes_path}-merged-{attempt}", "txn_date")
+        step.record(attempt, "staged")
+    replace_partitions(spark, f"{changes_path}-merged-{attempt}", schemas.TRANSACTIONS,
+                       wr.path("transactions"), "txn_date", days, cluster_by="txn_id")
+    step.record(attempt, "replaced")
     return days
 
 
+class MergeStep:
+    """How far the merges of one change set came: a small table that only grows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def record(self, attempt: str, step: str) -> None:
+        self.spark.createDataFrame([(attempt, step)], "attempt string, step string").coalesce(
+            1).write.mode("append").parquet(self.path)
+
+    def staged(self) -> str | None:
+        """The merge that was staged but not yet put in place."""
+        try:
+            rows = self.spark.read.schema("attempt string, step string").parquet(self.path).collect()
+        except AnalysisException:
+            return None
+        open_ = {r.attempt for r in rows} - {r.attempt for r in rows if r.step == "replaced"}
+        return min(open_, default=None)
+
+
 # ---- daily load ---------------------------------------------------------------------------
 
+def together(*jobs: Callable) -> list:
+    """Run independent Spark jobs side by side; small ones would otherwise leave the cluster idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def _upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return upsert(stored, changes, [key])
 
 
-def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> DataFrame:
+def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
+               with_report: bool = True) -> DataFrame:
     """Load the files delivered on ``day`` and return its log row (written last).
 
     Dimensions move from the last logged load to ``day``; the fact is upserted partition by
-    partition; the report is refreshed for the days whose inputs changed.
+    partition; the report is refreshed for the days whose inputs changed, or left to the caller
+    (``refresh_report``) without ``with_report``.
     """
     wr = WarehouseRoot(spark, root)
     prev_day = wr.state_before(day)
@@ -301,6 +359,9 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     def changed(df: DataFrame) -> DataFrame:
         return df if since is None else df.where(F.col("updated_at") >= F.lit(since))
 
+    def arrived(df: DataFrame) -> DataFrame:
+        return df if prev_day is None else df.where(F.col("file_date") > F.lit(prev_day))
+
     old = {n: wr.dimension(n, prev, DIM_SCHEMAS[n]) for n in DIMENSIONS}
     new = {
         "customers": _upsert(old["customers"], dims.customer_dimension(changed(src.customers())),
@@ -309,7 +370,7 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
                             "account_no"),
         "cards": _upsert(old["cards"], dims.card_dimension(changed(src.cards())), "card_no"),
         "blocklist": old["blocklist"].unionByName(dims.blocklist_dimension(
-            feeds.blocklist.where(F.col("file_date") == F.lit(day)))).groupBy("document_no").agg(
+            arrived(src.blocklist()))).groupBy("document_no").agg(
             F.min("listed_on").alias("listed_on"), F.min("first_file_date").alias("first_file_date")),
     }
     lists = conform_terminals(feeds.terminals.where(F.col("snapshot_date") == F.lit(day)))
@@ -318,15 +379,15 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     has_list = lists.limit(1).count() > 0
     if not has_list:
         new["terminal_history"] = old["terminal_history"]
-    for name, df in new.items():
-        df.write.mode("overwrite").parquet(wr.dim_path(name, load))
+    staged_lines = f"{root}/_conformed/load={load}-{uuid.uuid4().hex}"
+    lines_of_day = conform_with_raw(files_of_day(feeds.transactions, day))
+    together(*[partial(df.write.mode("overwrite").parquet, wr.dim_path(name, load)) for name, df in new.items()],
+             partial(lines_of_day.write.parquet, staged_lines))
     stored = {n: wr.dimension(n, load, DIM_SCHEMAS[n]) for n in DIMENSIONS}
 
     # transactions of the day: quarantine, change set, upsert
-    conformed = conform_with_raw(feeds.transactions).where(F.col("file_date") == F.lit(day))
-    day_rejects = transaction_rejects(feeds.transactions).where(
-        F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1) == F.lit(day.strftime("%Y%m%d")))
-    overwrite_partition(day_rejects, wr.path("rejects"), "file_date", day)
+    conformed = spark.read.parquet(staged_lines)
+    overwrite_partition(rejected_lines(conformed), wr.path("rejects"), "file_date", day)
     # The change set is measured against the fact as it was before this day and kept; a rerun
     # (after success or after a failure past this point) reuses it rather than comparing the
     # day with a fact that already holds it.
@@ -341,29 +402,19 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     changes = spark.read.parquet(changes_path)
     merge_into_fact(wr, changes_path)
 
-    # report days: changed transactions (and the next day, through the look-back), the load
-    # day itself, and every day holding transactions of cards whose profile changed
-    old_prof = card_profiles(old["cards"], old["accounts"], old["customers"], old["blocklist"])
-    new_prof = card_profiles(stored["cards"], stored["accounts"], stored["customers"],
-                             stored["blocklist"])
-    moved_cards = new_prof.exceptAll(old_prof).select("card_no").union(
-        old_prof.exceptAll(new_prof).select("card_no")).distinct()
-    fact = wr.fact()
-    days = changes.select("txn_date").union(changes.select(F.date_add("txn_date", 1))).union(
-        fact.join(moved_cards, "card_no", "left_semi").select("txn_date"))
-    affected = sorted({r[0] for r in days.distinct().collect()} | {day})
-    refresh_report_days(spark, wr, new_prof, stored["terminal_history"], affected)
+    if with_report:
+        refresh_report(wr, day)
 
     # the log row
-    lines = conformed.agg(F.count(F.lit(1)).alias("file_rows"),
-                          F.count_if(F.size("reasons") > 0).alias("rejected_rows")).first()
-    valid_ids = valid_lines(conformed).select("txn_id").distinct().count()
-    acts = {r.action: r.n for r in changes.groupBy("action").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    clients = feeds.customers.where(F.to_date("updated_at") == F.lit(day)).select(
-        "client_id").distinct().count()
-    opened = stored["terminal_history"].where(F.col("valid_from") == F.lit(day)).count()
-    blocked = stored["blocklist"].where(F.col("first_file_date") == F.lit(day)).count()
+    lines, valid_ids, acts, clients, opened, blocked = together(
+        conformed.agg(F.count(F.lit(1)).alias("file_rows"),
+                      F.count_if(F.size("reasons") > 0).alias("rejected_rows")).first,
+        valid_lines(conformed).select("txn_id").distinct().count,
+        changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect,
+        feeds.customers.where(F.to_date("updated_at") == F.lit(day)).select("client_id").distinct().count,
+        stored["terminal_history"].where(F.col("valid_from") == F.lit(day)).count,
+        stored["blocklist"].where(F.col("first_file_date") == F.lit(day)).count)
+    acts = {r.action: r.n for r in acts}
     ins, upd = acts.get("insert", 0), acts.get("update", 0)
     row = spark.createDataFrame([(day, lines.file_rows, lines.rejected_rows, ins, upd,
                                   valid_ids - ins - upd, clients, opened, blocked)], LOG_SCHEMA)
@@ -371,6 +422,34 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date) -> Da
     return row
 
 
+def refresh_report(wr: WarehouseRoot, day: dt.date) -> None:
+    """Bring the report up to the load of ``day``, over all loads since it was last refreshed.
+
+    Days to recompute are those of changed transactions (and the next day, through the look-back),
+    the loaded days, and every day with transactions of cards whose profile changed.
+    """
+    spark = wr.spark
+    last = wr.reported_before(day)
+    loads = [d for d in {*wr.loads(), day} if d <= day and (last is None or d > last)]
+
+    def profiles(load: dt.date | None) -> DataFrame:
+        name = load.isoformat() if load else None
+        return card_profiles(*[wr.dimension(n, name, DIM_SCHEMAS[n])
+                               for n in ("cards", "accounts", "customers", "blocklist")])
+
+    old, new = profiles(last), profiles(day)
+    moved = new.exceptAll(old).select("card_no").union(old.exceptAll(new).select("card_no")).distinct()
+    changed = spark.read.parquet(*[f"{wr.root}/_changes/load={d}" for d in loads]).select(
+        F.explode(F.array(F.col("txn_date"), F.date_add("txn_date", 1), F.to_date("_old_ts"),
+                          F.date_add(F.to_date("_old_ts"), 1))).alias("txn_date"))
+    days = changed.union(wr.fact().join(moved, "card_no", "left_semi").select("txn_date"))
+    affected = {r[0] for r in days.where("txn_date IS NOT NULL").distinct().collect()} | set(loads)
+    history = wr.dimension("terminal_history", day.isoformat(), HISTORY_SCHEMA)
+    refresh_report_days(spark, wr, new, history, sorted(affected))
+    spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(
+        wr.path("_reported"))
+
+
 def refresh_report_days(spark: SparkSession, wr: WarehouseRoot, profiles: DataFrame,
                         history: DataFrame, days: list[dt.date]) -> None:
     """Recompute the report partitions of ``days`` in one pass over those days plus their
@@ -380,7 +459,7 @@ def refresh_report_days(spark: SparkSession, wr: WarehouseRoot, profiles: DataFr
     lookback = {d - dt.timedelta(days=1) for d in days}
     fact = wr.fact().where(F.col("txn_date").isin(sorted(set(days) | lookback)))
     report = fraud_report(fact, profiles, history).where(F.col("report_date").isin(days))
-    staging = f"{wr.root}/_report_staging/{min(days)}-{max(days)}-{len(days)}"
+    staging = f"{wr.root}/_report_staging/{uuid.uuid4().hex}"
     write_partitioned(report, staging, "report_date")
     replace_partitions(spark, staging, schemas.FRAUD_REPORT, wr.path("fraud_report"),
                        "report_date", days)
@@ -393,8 +472,10 @@ def backfill(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, last:
     day = first
     while day <= last:
         if day not in done:
-            daily_load(spark, feeds, root, day)
+            daily_load(spark, feeds, root, day, with_report=False)
         day += dt.timedelta(days=1)
+    if wr.reported_before(last + dt.timedelta(days=1)) != last:
+        refresh_report(wr, last)
     return wr.log().where(F.col("load_date").between(F.lit(first), F.lit(last)))
 
 

@@ -86,7 +86,10 @@ def json_member_k(events: DataFrame) -> DataFrame:
     """``k`` when ``props`` is a JSON object whose member "k" is a 64-bit integer; ``has_k``
     when the object has a member "k" of any value."""
     keys = F.json_object_keys("props")
-    has_k = F.coalesce(F.array_contains(keys, "k"), F.lit(False))
+    # Spark's JSON functions forgive single quotes or text after the object, but not the same ones.
+    alone = F.json_array_length(F.concat(F.lit("["), "props", F.lit("]"))) == 1
+    well_formed = alone & F.try_parse_json("props").isNotNull()
+    has_k = F.coalesce(well_formed & F.array_contains(keys, "k"), F.lit(False))
     k = F.from_json("props", "k bigint", {"mode": "PERMISSIVE"}).getField("k")
     return events.select("event_id", F.when(has_k, k).alias("k"), has_k.alias("has_k"))
 

@@ -84,8 +84,12 @@ def conform_transactions(raw: DataFrame) -> DataFrame:
 
 def transaction_rejects(raw: DataFrame) -> DataFrame:
     """Lines failing any check, with their raw values and every failed check."""
-    c = conform_with_raw(raw)
-    return c.where(F.size("reasons") > 0).select(
+    return rejected_lines(conform_with_raw(raw))
+
+
+def rejected_lines(conformed: DataFrame) -> DataFrame:
+    """The failed lines of a feed conformed with its raw values."""
+    return conformed.where(F.size("reasons") > 0).select(
         "file_name", "line_no", "txn_id", "txn_ts",
         F.col("raw_amount").alias("amount"), F.col("raw_card_no").alias("card_no"),
         F.col("raw_op_type").alias("op_type"), F.col("raw_result").alias("result"),
@@ -114,8 +118,13 @@ def latest_from_conformed(conformed: DataFrame) -> DataFrame:
 
 
 def latest_transactions(raw: DataFrame) -> DataFrame:
-    """The clean transactions: one current, valid version per operation."""
-    return latest_from_conformed(conform_transactions(raw))
+    """The clean transactions: one current, valid version per operation.
+
+    The raw lines are shuffled by operation before they are conformed. The choice of the newest
+    version needs that shuffle anyway, and this way conforming is as parallel as the shuffle,
+    however few splits the feed has.
+    """
+    return latest_from_conformed(conform_transactions(raw.repartition("txn_id")))
 
 
 def conform_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:

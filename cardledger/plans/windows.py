@@ -22,8 +22,9 @@ def daily_terminal_ranks(latest: DataFrame) -> DataFrame:
     turnover = (latest.where(F.col("result") == "APPROVED").groupBy("txn_date", "terminal_id")
                 .agg(F.sum("amount").cast("decimal(28,2)").alias("turnover")))
     w = Window.partitionBy("txn_date").orderBy(F.col("turnover").desc(), F.col("terminal_id"))
+    ties = Window.partitionBy("txn_date").orderBy(F.col("turnover").desc())
     return turnover.select("txn_date", "terminal_id", "turnover",
-                           F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"),
+                           F.rank().over(ties).alias("rnk"), F.dense_rank().over(ties).alias("dense_rnk"),
                            F.row_number().over(w).alias("row_no"), F.ntile(4).over(w).alias("quartile"))
 
 
@@ -88,11 +89,12 @@ def window_range_frame_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 WINDOW_RANK_SQL = with_steps("""
 SELECT txn_date, terminal_id, turnover,
-       CAST(rank() OVER w AS INTEGER) AS rnk, CAST(dense_rank() OVER w AS INTEGER) AS dense_rnk,
+       CAST(rank() OVER ties AS INTEGER) AS rnk, CAST(dense_rank() OVER ties AS INTEGER) AS dense_rnk,
        CAST(row_number() OVER w AS INTEGER) AS row_no, CAST(ntile(4) OVER w AS INTEGER) AS quartile
 FROM (SELECT txn_date, terminal_id, CAST(sum(amount) AS DECIMAL(28,2)) AS turnover
       FROM latest_transactions WHERE result = 'APPROVED' GROUP BY 1, 2) t
-WINDOW w AS (PARTITION BY txn_date ORDER BY turnover DESC, terminal_id)
+WINDOW w AS (PARTITION BY txn_date ORDER BY turnover DESC, terminal_id),
+       ties AS (PARTITION BY txn_date ORDER BY turnover DESC)
 """, LATEST_TRANSACTIONS_STEP)
 
 WINDOW_OFFSET_SQL = with_steps("""

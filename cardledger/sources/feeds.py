@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRANSACTIONS_SCHEMA = T.StructType([
@@ -86,16 +88,9 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a feed that arrives in fewer splits than the session has cores one split per core.
-
-    A small feed stored in few Parquet row groups would otherwise be conformed by one or two
-    tasks. Large feeds already have many splits and are left as they are, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def files_of_day(transactions: DataFrame, day: dt.date) -> DataFrame:
+    """The feed lines delivered on ``day``, by a condition that the Parquet scan can apply."""
+    return transactions.where(F.col("file_name").endswith(f"_{day:%Y%m%d}.csv"))
 
 
 class Feeds:
@@ -110,7 +105,7 @@ class Feeds:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return spread(self._read("src_transactions"))
+        return self._read("src_transactions")
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -46,7 +46,7 @@ def replace_partitions(spark: SparkSession, staged_path: str, schema: T.StructTy
     ``values`` are emptied. Partitions outside ``values`` are untouched.
     """
     staged = read_table(spark, staged_path, schema)
-    present = {r[0] for r in staged.select(partition).distinct().collect()}
+    present = {r[0] for r in staged.select(partition).distinct().collect()} & set(values)
     if present:
         write_partitioned(staged.where(F.col(partition).isin(sorted(present))), path, partition,
                           cluster_by=cluster_by)

@@ -15,7 +15,7 @@ from cardledger.plans.udfs import luhn_valid
 
 
 def _luhn(s: str) -> bool:
-    if not s.isdigit():
+    if not (s.isascii() and s.isdigit()):
         return False
     total = 0
     for i, ch in enumerate(reversed(s)):
