@@ -3,9 +3,9 @@
 ``percentile`` keeps every value of a group in one aggregation buffer, which does not scale
 when a group holds a large share of the rows. Here values are first counted per distinct value
 (a partial, map-side aggregation), running counts over the distinct values locate the two
-ranks around each requested position, and the percentile is interpolated between them. The
-largest intermediate holds one row per distinct value of a group, bounded by the value domain
-rather than by the number of rows.
+ranks around each requested position, and the percentile is interpolated between them. Running
+counts are taken within bands of values and then moved up by the totals of the bands below, so
+no task puts all values of a group in order.
 """
 
 from __future__ import annotations
@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      quantiles: dict[str, float]) -> DataFrame:
+                      quantiles: dict[str, float], band: float = 1000) -> DataFrame:
     """One row per group with a column per named quantile (linear interpolation between the
-    nearest ranks, as ``percentile_cont``). ``value`` must be numeric; NULLs are ignored."""
+    nearest ranks, as ``percentile_cont``). ``value`` must be numeric and finite; NULLs are ignored.
+    ``band`` is the width of the value ranges that tasks put in order separately."""
     vals = df.where(F.col(value).isNotNull())
     counts = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_hi", F.sum("_n").over(w)).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    counts = counts.withColumn("_band", F.floor(F.col(value) / F.lit(band)))
+    below = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("_n").alias("_in_band")).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_band").alias("_of_band"),
+        F.coalesce(F.sum("_in_band").over(below), F.lit(0)).alias("_below"))
+    w = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    same_band = [counts[k].eqNullSafe(bands[f"_of_{k}"]) for k in keys] + [F.col("_band") == F.col("_of_band")]
+    cum = (counts.withColumn("_hi", F.sum("_n").over(w)).join(bands, same_band)
+           .withColumn("_hi", F.col("_hi") + F.col("_below")).withColumn("_lo", F.col("_hi") - F.col("_n")))
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
     targets = totals.select(
         *keys, F.explode(F.array(*[F.struct(F.lit(name).alias("q"), F.lit(q).alias("p"))

@@ -6,6 +6,9 @@ Each extract holds one row per stored version; the newest ``updated_at`` is curr
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from cardledger.functions.conform import clean_text, strip_whitespace
 from cardledger.operators.latest import latest_per_key
 from cardledger.operators.upsert import upsert
 from cardledger.plans.sqlsteps import SqlStep, with_steps
+from cardledger.session import new_work_dir
 from cardledger.sources.feeds import Feeds
 
 CUSTOMER_COLUMNS = ("client_id", "last_name", "first_name", "patronymic", "full_name",
@@ -80,6 +84,35 @@ def extract_incremental(versions: DataFrame, after, upto, mark: str = "updated_a
     return kept.withColumn("new_mark", kept.agg(F.max(mark)).scalar())
 
 
+class ExtractionStore:
+    """Extracted client versions under ``root`` and the mark up to which they are complete."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def mark(self, start: dt.datetime) -> dt.datetime:
+        """The greatest ``updated_at`` extracted so far, or ``start`` before the first extraction."""
+        try:
+            marks = self.spark.read.schema("mark timestamp_ntz").parquet(f"{self.root}/marks")
+        except AnalysisException:
+            return start
+        return marks.agg(F.max("mark")).first()[0] or start
+
+    def extract(self, versions: DataFrame, start: dt.datetime, upto: dt.datetime) -> DataFrame:
+        """Store the versions changed after the mark, up to ``upto``; then move the mark.
+
+        A run that fails before its rows are stored leaves the mark, so the next run extracts the
+        same window again and replaces what was left of it.
+        """
+        after = self.mark(start)
+        path = f"{self.root}/changes/after={after:%Y%m%dT%H%M%S.%f}"
+        extract_incremental(versions, after, upto).write.mode("overwrite").parquet(path)
+        rows = self.spark.read.parquet(path)
+        rows.agg(F.max("new_mark").alias("mark")).where("mark IS NOT NULL").write.mode("append").parquet(
+            f"{self.root}/marks")
+        return rows
+
+
 def customer_changes(versions: DataFrame, mark) -> DataFrame:
     """Compare client versions after ``mark`` with the dimension stored as of ``mark``.
 
@@ -133,9 +166,9 @@ UPSERT_MARK = "2025-09-15 00:00:00"
 
 def extract_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client versions changed in the mark window 2025-09-10 .. 2025-09-20."""
-    after = F.lit(INCREMENTAL_AFTER).cast("timestamp_ntz")
-    upto = F.lit(INCREMENTAL_UPTO).cast("timestamp_ntz")
-    return extract_incremental(Feeds(spark, source_dir).customers, after, upto)
+    store = ExtractionStore(spark, new_work_dir(spark, "client-changes"))
+    return store.extract(Feeds(spark, source_dir).customers, dt.datetime.fromisoformat(INCREMENTAL_AFTER),
+                         dt.datetime.fromisoformat(INCREMENTAL_UPTO))
 
 
 def customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:

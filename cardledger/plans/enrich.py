@@ -105,6 +105,11 @@ def enriched(wh: Warehouse) -> DataFrame:
     return txn_enrich(wh.latest(), wh.card_profiles(), wh.terminal_history())
 
 
+def located(wh: Warehouse) -> DataFrame:
+    """Every clean transaction with its terminal's city; reads no card, account or client."""
+    return with_terminal_city(wh.latest(), wh.terminal_history())
+
+
 def txn_enrich_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return enriched(Warehouse.of(spark, source_dir))
 

@@ -32,6 +32,7 @@ from cardledger.operators.upsert import upsert
 from cardledger.plans import dimensions as dims
 from cardledger.plans.enrich import Warehouse, card_profiles
 from cardledger.plans.fraud import REPORT_COLUMNS, fraud_report
+from cardledger.plans.quality import assert_stored
 from cardledger.plans.staging import (
     CONFORM_TRANSACTIONS_STEP,
     LATEST_COLUMNS,
@@ -346,7 +347,7 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
     """Load the files delivered on ``day`` and return its log row (written last).
 
     Dimensions move from the last logged load to ``day``; the fact is upserted partition by
-    partition; the report is refreshed for the days whose inputs changed, or left to the caller
+    partition; the stored lines must balance with the files; the report is refreshed for the days whose inputs changed, or left to the caller
     (``refresh_report``) without ``with_report``.
     """
     wr = WarehouseRoot(spark, root)
@@ -401,6 +402,9 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
             wr.path(marker))
     changes = spark.read.parquet(changes_path)
     merge_into_fact(wr, changes_path)
+    cands = day_candidates(conformed, day)
+    assert_stored(conformed, cands, stored_versions_of(wr.fact(), cands),
+                  spark.read.schema(schemas.REJECTS).parquet(f"{wr.path('rejects')}/file_date={load}"))
 
     if with_report:
         refresh_report(wr, day)

@@ -202,7 +202,9 @@ def fraud_invalid_document_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def fraud_expired_account_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.of(spark, source_dir)
-    e = with_profile(wh.latest(), wh.card_profiles())
+    contracts = wh.cards().select("card_no", "account_no").join(
+        wh.accounts().select("account_no", F.col("valid_to").alias("account_valid_to")), "account_no")
+    e = wh.latest().join(contracts, "card_no")
     return rule_rows(e.withColumn("expired_account", expired_account_flag(e)), "expired_account")
 
 

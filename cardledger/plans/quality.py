@@ -84,19 +84,44 @@ def file_balance(conformed: DataFrame) -> DataFrame:
 
 
 class UnbalancedBatch(RuntimeError):
-    """A delivered file whose lines do not add up."""
+    """Delivered files whose lines do not add up; ``files`` has a row for each of them."""
+
+    def __init__(self, files: DataFrame, count: int):
+        super().__init__(f"{count} delivered files are out of balance")
+        self.files = files
 
 
 def assert_balanced(balance: DataFrame) -> DataFrame:
     """Fail when any file breaks ``file_rows = repeated + rejected + kept + superseded``."""
     broken = balance.where(F.col("file_rows") != F.col("repeated_rows") + F.col("rejected_lines")
                            + F.col("kept_lines") + F.col("superseded_lines"))
-    bad = [r.file_name for r in broken.select("file_name").limit(10).collect()]
-    if bad:
-        raise UnbalancedBatch(f"files out of balance: {', '.join(bad)}")
+    count = broken.count()
+    if count:
+        raise UnbalancedBatch(broken, count)
     return balance
 
 
+def assert_stored(conformed: DataFrame, candidates: DataFrame, fact: DataFrame, rejects: DataFrame) -> None:
+    """Fail when the stored tables do not account for every line of the delivered files.
+
+    Per file, ``rejects`` must hold each failed line. ``fact`` must hold each operation of
+    ``candidates`` (the files' latest valid versions): with the same amount if it comes from that
+    file, or else in a version from another one.
+    """
+    kept = fact.select(F.col("txn_id").alias("_id"), F.col("file_name").alias("_file"), F.col("amount").alias("_amount"))
+    lost = F.col("_id").isNull() | ((F.col("_file") == F.col("file_name")) & ~F.col("_amount").eqNullSafe(F.col("amount")))
+    operations = candidates.join(kept, F.col("txn_id") == F.col("_id"), "left").select(
+        "file_name", lost.cast("long").alias("lost"), F.lit(0).alias("failed"))
+    delivered = conformed.where(F.size("reasons") > 0).select("file_name", F.lit(0).alias("lost"), F.lit(1).alias("failed"))
+    stored = rejects.select("file_name", F.lit(0).alias("lost"), F.lit(-1).alias("failed"))
+    broken = operations.union(delivered).union(stored).groupBy("file_name").agg(
+        F.sum("lost").alias("lost_operations"), F.sum("failed").alias("lost_rejects")).where(
+        "lost_operations <> 0 OR lost_rejects <> 0")
+    count = broken.count()
+    if count:
+        raise UnbalancedBatch(broken, count)
+
+
 def rejects_per_reason(rejects: DataFrame) -> DataFrame:
     return (rejects.select("file_name", F.explode("reasons").alias("reason"))
             .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))

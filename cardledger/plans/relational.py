@@ -14,7 +14,7 @@ from cardledger.plans.dimensions import (
     CARD_DIMENSION_STEP,
     CUSTOMER_DIMENSION_STEP,
 )
-from cardledger.plans.enrich import TXN_ENRICH_STEP, Warehouse, enriched, with_terminal_city
+from cardledger.plans.enrich import TXN_ENRICH_STEP, Warehouse, located, with_terminal_city
 from cardledger.plans.sqlsteps import with_steps
 from cardledger.plans.staging import LATEST_TRANSACTIONS_STEP
 from cardledger.plans.terminals import TERMINAL_HISTORY_STEP
@@ -232,7 +232,7 @@ CITY_SHARE_TO = dt.date(2025, 9, 14)
 
 
 def sql_cte_job(spark, source_dir):
-    return city_share(spark, enriched(Warehouse.of(spark, source_dir)), CITY_SHARE_FROM,
+    return city_share(spark, located(Warehouse.of(spark, source_dir)), CITY_SHARE_FROM,
                       CITY_SHARE_TO, "PAYMENT")
 
 

@@ -39,10 +39,9 @@ def terminal_history(lists: DataFrame) -> DataFrame:
 
 
 def terminal_diff(lists: DataFrame, old_day, new_day) -> DataFrame:
-    """Compare the lists of two days."""
-    c = conform_terminals(lists)
-    old = c.where(F.col("snapshot_date") == F.lit(old_day))
-    new = c.where(F.col("snapshot_date") == F.lit(new_day))
+    """Compare the lists of two days; only those lists are read."""
+    old = conform_terminals(lists.where(F.col("snapshot_date") == F.lit(old_day)))
+    new = conform_terminals(lists.where(F.col("snapshot_date") == F.lit(new_day)))
     return snapshot_diff(old, new, TERMINAL_KEYS, TERMINAL_TRACKED).select(
         "terminal_id", "change", "old_city", "new_city", "old_address", "new_address")
 

@@ -57,17 +57,33 @@ def card_running_totals(latest: DataFrame) -> DataFrame:
 
 def trailing_day_activity(latest: DataFrame, hours: int = 24, slice_hours: int = 96) -> DataFrame:
     """Per transaction: the card's transactions, amount and distinct terminals within
-    ``[txn_ts - hours, txn_ts]``, over (card, time slice) partitions with look-back copies."""
+    ``[txn_ts - hours, txn_ts]``, over (card, time slice) partitions with look-back copies.
+
+    A transaction enters the window at its own time and leaves it ``hours`` later. A terminal
+    enters with the first of its transactions that follow each other within ``hours`` and leaves
+    with the last. Running totals over these events give all three figures, so the work grows
+    with a card's transactions and not with their square.
+    """
     look = hours * 60 * MICROS_PER_MINUTE
-    base = latest.select("txn_id", "card_no", "txn_ts", "amount", "terminal_id").withColumn(
-        "_ts_us", epoch_micros("txn_ts"))
-    sliced = time_sliced(base, "_ts_us", look, max(slice_hours * 60 * MICROS_PER_MINUTE, look))
-    w = Window.partitionBy("card_no", "_slice").orderBy("_ts_us").rangeBetween(-look, 0)
-    return sliced.select(
-        "txn_id", "card_no", "_own", F.count(F.lit(1)).over(w).alias("txns_24h"),
-        F.sum("amount").over(w).cast("decimal(28,2)").alias("amount_24h"),
-        F.size(F.collect_set("terminal_id").over(w)).cast("bigint").alias("terminals_24h"),
-    ).where("_own").drop("_own")
+    base = latest.select("txn_id", "card_no", "amount", "terminal_id", epoch_micros("txn_ts").alias("_ts_us"))
+    sliced = time_sliced(base, "_ts_us", look, max(slice_hours * 60 * MICROS_PER_MINUTE, look)).repartition(
+        "card_no", "_slice")
+    visits = Window.partitionBy("card_no", "_slice", "terminal_id").orderBy("_ts_us", "txn_id")
+    at = F.col("_ts_us")
+    known = F.col("terminal_id").isNotNull()
+    comes = known & F.coalesce(at - F.lag(at).over(visits) > look, F.lit(True))
+    goes = known & F.coalesce(F.lead(at).over(visits) - at > look, F.lit(True))
+    spans = sliced.withColumn("_comes", comes.cast("int")).withColumn("_goes", goes.cast("int"))
+    events = spans.select("card_no", "_slice", F.explode(F.array(
+        F.struct(at.alias("at"), F.lit(1).alias("n"), F.col("amount"), F.col("_comes").alias("terminals"),
+                 "txn_id", "_own"),
+        F.struct((at + look + 1).alias("at"), F.lit(-1).alias("n"), (-F.col("amount")).alias("amount"),
+                 (-F.col("_goes")).alias("terminals"), "txn_id", F.lit(False).alias("_own")))).alias("e"))
+    w = Window.partitionBy("card_no", "_slice").orderBy("e.at").rangeBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        "e.txn_id", "card_no", "e._own", F.sum("e.n").over(w).alias("txns_24h"),
+        F.sum("e.amount").over(w).cast("decimal(28,2)").alias("amount_24h"),
+        F.sum("e.terminals").over(w).alias("terminals_24h")).where("_own").drop("_own")
 
 
 def window_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
