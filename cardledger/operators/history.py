@@ -105,3 +105,22 @@ def history_apply(history: DataFrame, snapshot: DataFrame, day, keys: Sequence[s
         *[F.col(f"s.{c}").alias(c) for c in [*keys, *tracked]],
         day.alias("valid_from"), F.lit(OPEN_END).alias("valid_to"))
     return closed.unionByName(keep_open).unionByName(to_close).unionByName(to_open)
+
+
+def history_extend(history: DataFrame, snapshots: DataFrame, keys: Sequence[str],
+                   tracked: Sequence[str], date_col: str = "snapshot_date") -> DataFrame:
+    """Apply all ``snapshots``, each later than those in ``history``, in one step.
+
+    The open versions stand for the last snapshot applied, so only they and the new snapshots are
+    compared; closed versions are kept. The result equals ``history_apply`` snapshot by snapshot.
+    """
+    seed = F.lit(dt.date(1000, 1, 1))
+    is_open = F.col("valid_to") == F.lit(OPEN_END)
+    open_v = history.where(is_open)
+    versions = history_rebuild(
+        open_v.select(*keys, *tracked, seed.alias(date_col)).unionByName(
+            snapshots.select(*keys, *tracked, date_col)), keys, tracked, date_col)
+    since = open_v.select(*keys, F.col("valid_from").alias("_since"), seed.alias("valid_from"))
+    versions = versions.join(since, [*keys, "valid_from"], "left").withColumn(
+        "valid_from", F.coalesce("_since", "valid_from"))
+    return history.where(~is_open).unionByName(versions.select(*history.columns))

@@ -1,5 +1,5 @@
-"""Loading the warehouse: a full build from the feeds, an idempotent daily load, a resumable
-backfill, and the upsert of one day's transaction files into the fact.
+"""Loading the warehouse: a full build from the feeds, an idempotent daily load, and the upsert
+of one day's transaction files into the fact. Several days at once are taken in by ``catchup``.
 
 Layout under a warehouse root (a folder shared by the cluster)::
 
@@ -137,16 +137,21 @@ class WarehouseRoot:
             return self.spark.createDataFrame([], BUILD_LOG_SCHEMA)
 
     def state_before(self, day: dt.date) -> dt.date | None:
-        """The latest completed load (daily or full build as of a day) before ``day``."""
+        """The latest completed load (daily, catch-up or full build as of a day) before ``day``."""
         built = [dt.date.fromisoformat(r.load) for r in
                  self.build_log().select("load").distinct().collect() if r.load[:1].isdigit()]
-        done = [d for d in [*self.logged_days(), *built] if d < day]
+        logged = set(self.logged_days())
+        done = [d for d in [*(d for d, _ in self.loads() if d in logged), *built] if d < day]
         return max(done) if done else None
 
-    def loads(self) -> list[dt.date]:
-        """Days whose change set is stored and complete."""
-        return [r[0] for r in self.spark.read.schema("load string").parquet(
-            self.path("_changes_done")).select(F.col("load").cast("date")).distinct().collect()]
+    def loads(self) -> list[tuple[dt.date, str]]:
+        """Last day and name of each load whose change set is stored and complete."""
+        try:
+            names = self.spark.read.schema("load string").parquet(
+                self.path("_changes_done")).distinct().collect()
+        except AnalysisException:
+            return []
+        return [(dt.date.fromisoformat(r.load[-10:]), r.load) for r in names]
 
     def reported_before(self, day: dt.date) -> dt.date | None:
         """The last load before ``day`` that the fraud report takes into account."""
@@ -185,8 +190,11 @@ class WarehouseRoot:
             return self.spark.createDataFrame([], schemas.TRANSACTIONS).select(*LATEST_COLUMNS)
 
     def report(self) -> DataFrame:
-        return read_table(self.spark, self.path("fraud_report"), schemas.FRAUD_REPORT).select(
-            *REPORT_COLUMNS)
+        try:
+            return read_table(self.spark, self.path("fraud_report"), schemas.FRAUD_REPORT).select(
+                *REPORT_COLUMNS)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schemas.FRAUD_REPORT).select(*REPORT_COLUMNS)
 
 
 CUSTOMER_SCHEMA = ("client_id bigint, last_name string, first_name string, patronymic string, "
@@ -342,29 +350,18 @@ def _upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return upsert(stored, changes, [key])
 
 
-def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
-               with_report: bool = True) -> DataFrame:
-    """Load the files delivered on ``day`` and return its log row (written last).
-
-    Dimensions move from the last logged load to ``day``; the fact is upserted partition by
-    partition; the stored lines must balance with the files; the report is refreshed for the days whose inputs changed, or left to the caller
-    (``refresh_report``) without ``with_report``.
-    """
-    wr = WarehouseRoot(spark, root)
-    prev_day = wr.state_before(day)
+def moved_dimensions(wr: WarehouseRoot, src: Sources, prev_day: dt.date | None) -> dict[str, DataFrame]:
+    """Clients, accounts, cards and blocklist moved from the state of ``prev_day`` to ``src``'s day."""
     prev = prev_day.isoformat() if prev_day else None
-    since = _end_of(prev_day) if prev_day else None
-    src = Sources(feeds, day)
-    load = day.isoformat()
 
     def changed(df: DataFrame) -> DataFrame:
-        return df if since is None else df.where(F.col("updated_at") >= F.lit(since))
+        return df if prev_day is None else df.where(F.col("updated_at") >= F.lit(_end_of(prev_day)))
 
     def arrived(df: DataFrame) -> DataFrame:
         return df if prev_day is None else df.where(F.col("file_date") > F.lit(prev_day))
 
-    old = {n: wr.dimension(n, prev, DIM_SCHEMAS[n]) for n in DIMENSIONS}
-    new = {
+    old = {n: wr.dimension(n, prev, DIM_SCHEMAS[n]) for n in ("customers", "accounts", "cards", "blocklist")}
+    return {
         "customers": _upsert(old["customers"], dims.customer_dimension(changed(src.customers())),
                              "client_id"),
         "accounts": _upsert(old["accounts"], dims.account_dimension(changed(src.accounts())),
@@ -374,12 +371,30 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
             arrived(src.blocklist()))).groupBy("document_no").agg(
             F.min("listed_on").alias("listed_on"), F.min("first_file_date").alias("first_file_date")),
     }
+
+
+def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
+               with_report: bool = True) -> DataFrame:
+    """Load the files delivered on ``day`` and return its log row (written last).
+
+    Dimensions move from the last logged load to ``day``; the fact is upserted partition by
+    partition; the stored lines must balance with the files; the report is refreshed for the days
+    whose inputs changed, or left to the caller (``refresh_report``) without ``with_report``. A day
+    that a longer catch-up load took in is complete, and only its log row is returned.
+    """
+    wr = WarehouseRoot(spark, root)
+    load = day.isoformat()
+    if day in wr.logged_days() and load not in [name for _, name in wr.loads()]:
+        return wr.log().where(F.col("load_date") == F.lit(day))
+    prev_day = wr.state_before(day)
+    new = moved_dimensions(wr, Sources(feeds, day), prev_day)
+    history = wr.dimension("terminal_history", prev_day.isoformat() if prev_day else None, HISTORY_SCHEMA)
     lists = conform_terminals(feeds.terminals.where(F.col("snapshot_date") == F.lit(day)))
-    new["terminal_history"] = history_apply(old["terminal_history"], lists, day, TERMINAL_KEYS,
+    new["terminal_history"] = history_apply(history, lists, day, TERMINAL_KEYS,
                                             TERMINAL_TRACKED).select(*HISTORY_COLUMNS)
     has_list = lists.limit(1).count() > 0
     if not has_list:
-        new["terminal_history"] = old["terminal_history"]
+        new["terminal_history"] = history
     staged_lines = f"{root}/_conformed/load={load}-{uuid.uuid4().hex}"
     lines_of_day = conform_with_raw(files_of_day(feeds.transactions, day))
     together(*[partial(df.write.mode("overwrite").parquet, wr.dim_path(name, load)) for name, df in new.items()],
@@ -434,7 +449,7 @@ def refresh_report(wr: WarehouseRoot, day: dt.date) -> None:
     """
     spark = wr.spark
     last = wr.reported_before(day)
-    loads = [d for d in {*wr.loads(), day} if d <= day and (last is None or d > last)]
+    loads = [(d, name) for d, name in wr.loads() if d <= day and (last is None or d > last)]
 
     def profiles(load: dt.date | None) -> DataFrame:
         name = load.isoformat() if load else None
@@ -443,11 +458,11 @@ def refresh_report(wr: WarehouseRoot, day: dt.date) -> None:
 
     old, new = profiles(last), profiles(day)
     moved = new.exceptAll(old).select("card_no").union(old.exceptAll(new).select("card_no")).distinct()
-    changed = spark.read.parquet(*[f"{wr.root}/_changes/load={d}" for d in loads]).select(
+    changed = spark.read.parquet(*[f"{wr.root}/_changes/load={name}" for _, name in loads]).select(
         F.explode(F.array(F.col("txn_date"), F.date_add("txn_date", 1), F.to_date("_old_ts"),
                           F.date_add(F.to_date("_old_ts"), 1))).alias("txn_date"))
     days = changed.union(wr.fact().join(moved, "card_no", "left_semi").select("txn_date"))
-    affected = {r[0] for r in days.where("txn_date IS NOT NULL").distinct().collect()} | set(loads)
+    affected = {r[0] for r in days.where("txn_date IS NOT NULL").distinct().collect()} | {d for d, _ in loads}
     history = wr.dimension("terminal_history", day.isoformat(), HISTORY_SCHEMA)
     refresh_report_days(spark, wr, new, history, sorted(affected))
     spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(
@@ -469,20 +484,6 @@ def refresh_report_days(spark: SparkSession, wr: WarehouseRoot, profiles: DataFr
                        "report_date", days)
 
 
-def backfill(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, last: dt.date):
-    """Load every day in order, skipping days already logged (so a stopped run resumes)."""
-    wr = WarehouseRoot(spark, root)
-    done = set(wr.logged_days())
-    day = first
-    while day <= last:
-        if day not in done:
-            daily_load(spark, feeds, root, day, with_report=False)
-        day += dt.timedelta(days=1)
-    if wr.reported_before(last + dt.timedelta(days=1)) != last:
-        refresh_report(wr, last)
-    return wr.log().where(F.col("load_date").between(F.lit(first), F.lit(last)))
-
-
 # ---- jobs ------------------------------------------------------------------------------------
 
 LOAD_DAY = dt.date(2025, 9, 11)
@@ -504,11 +505,6 @@ def etl_daily_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_load(spark, feeds, root, LOAD_DAY)
 
 
-def etl_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_work_dir(spark, "backfill")
-    return backfill(spark, Feeds(spark, source_dir), root, MONTH_FIRST, MONTH_LAST)
-
-
 def fact_merge_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact of the files before 2025-09-11, then upsert that day's files into it."""
     feeds = Feeds(spark, source_dir)

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.plans import etl, quality
+from cardledger.plans import catchup, etl, quality
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import Feeds
 from tests.support import assert_same
@@ -29,15 +29,47 @@ def test_daily_load_rerun_changes_nothing(spark, small_dir):
     assert _snapshot(spark, root) == state1
 
 
-def test_backfill_resumes_and_matches_sql(spark, small_dir):
+def _tables(spark, root, load):
+    wr = etl.WarehouseRoot(spark, root)
+    rejects = spark.read.schema(catchup.REJECTS_BY_DAY).parquet(wr.path("rejects"))
+    tables = {n: wr.dimension(n, load, etl.DIM_SCHEMAS[n]) for n in etl.DIMENSIONS}
+    tables |= {"transactions": wr.fact(), "fraud_report": wr.report(), "rejects": rejects}
+    return {n: sorted(map(str, df.select(*sorted(df.columns)).collect())) for n, df in tables.items()}
+
+
+def test_month_with_a_stop_equals_the_full_build(spark, small_dir):
+    """Days loaded singly, in two periods and all at once end in the same tables and log."""
     feeds = Feeds(spark, small_dir)
-    root = new_work_dir(spark, "test-backfill")
-    first, last = dt.date(2025, 9, 1), dt.date(2025, 9, 4)
-    etl.backfill(spark, feeds, root, first, dt.date(2025, 9, 2))
-    log = etl.backfill(spark, feeds, root, first, last)
-    sql = etl._log_sql(f"(SELECT CAST(x AS DATE) AS load_date FROM generate_series(DATE "
-                       f"'{first}', DATE '{last}', INTERVAL 1 DAY) s(x))")
-    assert_same(log, small_dir, sql)
+    root, full = new_work_dir(spark, "test-backfill"), new_work_dir(spark, "test-full")
+    etl.daily_load(spark, feeds, root, etl.MONTH_FIRST)
+    catchup.backfill(spark, feeds, root, etl.MONTH_FIRST, dt.date(2025, 9, 12))
+    etl.daily_load(spark, feeds, root, dt.date(2025, 9, 13))
+    log = catchup.backfill(spark, feeds, root, etl.MONTH_FIRST, etl.MONTH_LAST)
+    assert_same(log, small_dir, etl.ETL_BACKFILL_SQL)
+    etl.build_warehouse(spark, etl.Sources(feeds), full)
+    got = _tables(spark, root, etl.MONTH_LAST.isoformat())
+    assert got == _tables(spark, full, "full")
+    rerun = etl.daily_load(spark, feeds, root, dt.date(2025, 9, 20)).collect()
+    assert rerun == log.where("load_date = DATE '2025-09-20'").collect()
+    assert _tables(spark, root, etl.MONTH_LAST.isoformat()) == got
+
+
+def test_catch_up_reports_what_changed(spark, small_dir):
+    """The report of one long load against a comparison of the two states built from the feeds."""
+    feeds, states = Feeds(spark, small_dir), []
+    for day in (catchup.STORED_DAY, etl.MONTH_LAST):
+        root = new_work_dir(spark, "test-state")
+        etl.build_warehouse(spark, etl.Sources(feeds, day), root, load=day.isoformat())
+        wr = etl.WarehouseRoot(spark, root)
+        rows = {n: (wr.dimension(n, day.isoformat(), etl.DIM_SCHEMAS[n]), k) for n, k in catchup.DIMENSION_KEYS.items()}
+        rows |= {"transactions": (wr.fact(), ["txn_id"]), "fraud_report": (wr.report(), ["txn_id", "rule"])}
+        states.append({n: {tuple(r[c] for c in k): {c: v for c, v in r.asDict().items() if c not in ("file_name", "updated_at")}
+                           for r in df.collect()} for n, (df, k) in rows.items()})
+    got = {r.table_name: tuple(r)[1:] for r in catchup.catch_up_job(spark, small_dir).collect()}
+    for name, old in states[0].items():
+        new = states[1][name]
+        updated = sum(old[k] != new[k] for k in old.keys() & new.keys())
+        assert got[name] == (len(old), len(new.keys() - old.keys()), updated, len(old.keys() - new.keys()), len(new)), name
 
 
 def test_unbalanced_file_fails_the_batch(spark):
