@@ -33,6 +33,7 @@ from cardledger.plans.enrich import (
     with_terminal_city,
 )
 from cardledger.plans.sqlsteps import SqlStep, with_steps
+from cardledger.plans.staging import LATEST_TRANSACTIONS_STEP
 from cardledger.session import new_work_dir
 from cardledger.sources.tables import overwrite_partition, read_table, write_partitioned
 
@@ -103,6 +104,25 @@ def with_sequence_flags(txns: DataFrame, rules: FraudRules = DEFAULT_RULES,
         "_ts_us", "_slice", "_own", "_before_run_us", "_after_run_us")
 
 
+def card_velocity(latest: DataFrame, minutes: int = 60, most: int = 4, slice_minutes: int = 240) -> DataFrame:
+    """Transactions whose card was used more than ``most`` times in the ``minutes`` up to them.
+
+    Both ends of the interval count, and so do all transactions of the same second. Each
+    transaction adds one at its own time and takes it back after the interval, so a running sum per
+    (card, time slice) gives the count, with work linear in a card's transactions.
+    """
+    look = minutes * MICROS_PER_MINUTE
+    base = latest.select("txn_id", "card_no", "txn_date", epoch_micros("txn_ts").alias("_ts_us"))
+    sliced = time_sliced(base, "_ts_us", look, max(slice_minutes * MICROS_PER_MINUTE, look))
+    at = F.col("_ts_us")
+    events = sliced.select("txn_id", "card_no", "txn_date", "_slice", F.explode(F.array(
+        F.struct(at.alias("at"), F.lit(1).alias("n"), "_own"),
+        F.struct((at + look + 1).alias("at"), F.lit(-1).alias("n"), F.lit(False).alias("_own")))).alias("e"))
+    w = Window.partitionBy("card_no", "_slice").orderBy("e.at").rangeBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("txns_1h", F.sum("e.n").over(w)).where(F.col("e._own") & (F.col("txns_1h") > most)).select(
+        "txn_id", "card_no", "txns_1h", F.lit("card_velocity").alias("rule"), F.col("txn_date").alias("report_date"))
+
+
 def with_city_edges(rows: DataFrame, part: list[str]) -> DataFrame:
     """For each row with a known city, the times of the nearest known-city rows of another
     city on either side, in (time, id) order within ``part``.
@@ -223,6 +243,10 @@ def full_report(wh: Warehouse, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     return fraud_report(wh.latest(), wh.card_profiles(), wh.terminal_history(), rules)
 
 
+def card_velocity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_velocity(Warehouse.of(spark, source_dir).latest())
+
+
 def fraud_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the report partitioned by ``report_date`` and return it as stored."""
     path = new_work_dir(spark, "fraud-report")
@@ -357,3 +381,11 @@ FROM (SELECT txn_id, string_agg(rule, '+' ORDER BY rule) AS rules, any_value(amo
       FROM fraud_report GROUP BY txn_id) t
 GROUP BY rules
 """, FRAUD_REPORT_STEP)
+
+CARD_VELOCITY_SQL = with_steps("""
+SELECT txn_id, card_no, txns_1h, 'card_velocity' AS rule, txn_date AS report_date
+FROM (SELECT *, count(*) OVER (PARTITION BY card_no ORDER BY txn_ts
+                               RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW) AS txns_1h
+      FROM latest_transactions) t
+WHERE txns_1h > 4
+""", LATEST_TRANSACTIONS_STEP)

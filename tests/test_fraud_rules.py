@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardledger.plans.fraud import FraudRules, with_sequence_flags
+from cardledger.plans.fraud import FraudRules, card_velocity, with_sequence_flags
 
 SCHEMA = ("txn_id long, txn_ts timestamp_ntz, card_no string, amount decimal(18,2), "
           "result string, city string")
@@ -86,3 +86,16 @@ def test_slicing_matches_plain_windows(spark, small_dir):
         & (F.col("_us") - F.lag("_us", 3).over(wo) <= 20 * MICROS_PER_MINUTE), F.lit(False))
     plain = base.select("txn_id", city.alias("city_change"), probe.alias("amount_probing"))
     assert sorted(sliced.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize("seconds,counts", [
+    ([0, 60, 120, 180, 3600], {5: 5}),               # the fifth use exactly an hour after the first
+    ([0, 60, 120, 180, 3601], {}),                   # one second later
+    ([7, 7, 7, 7, 7], {i: 5 for i in range(1, 6)}),  # all in the same second
+    ([0, 1, 2, 3, 4, 5], {5: 5, 6: 6}),
+])
+def test_card_velocity_cases(spark, seconds, counts):
+    start = dt.datetime(2025, 9, 10, 23, 30)
+    rows = [(i, start + dt.timedelta(seconds=s), "1111222233334444", start.date()) for i, s in enumerate(seconds, 1)]
+    latest = spark.createDataFrame(rows, "txn_id long, txn_ts timestamp_ntz, card_no string, txn_date date")
+    assert {r.txn_id: r.txns_1h for r in card_velocity(latest).collect()} == counts
