@@ -132,9 +132,9 @@ def _feature_counts(shared: Broadcast, expected: bool):
 def _summed(texts: DataFrame, model: Model, expected: bool) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(model)
     cells = texts.mapInArrow(_feature_counts(shared, expected), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = cells.toPandas()  # at most BUCKETS * CLASSES rows
+    found = cells.toArrow()  # at most BUCKETS * CLASSES rows
     out = np.zeros(BUCKETS * CLASSES)
-    out[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy()
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
     shared.destroy()
     return out.reshape(BUCKETS, CLASSES)
 
@@ -147,16 +147,17 @@ def train(texts: DataFrame, rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
     """
     table = stored(texts.mapInArrow(_token_counts, "token long, ending int, n long").groupBy("token").agg(
         F.min("ending").alias("ending"), F.sum("n").alias("n")), "token-counts")
-    top = table.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
-    own = top["token"].to_numpy(np.int64)[:OWN_CLASSES]
-    order = np.argsort(top["token"].to_numpy(np.int64))
+    top = table.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    frequent, occurrences = top["token"].to_numpy(), top["n"].to_numpy()
+    own = frequent[:OWN_CLASSES]
+    order = np.argsort(frequent)
     in_class = np.zeros((2, CLASSES))
     for r in table.where(~F.col("token").isin(own.tolist())).groupBy("ending").agg(F.sum("n"), F.count("n")).collect():
         in_class[:, r[0]] = r[1], r[2]
-    in_class[0, : len(own)] = top["n"].to_numpy()[: len(own)]
+    in_class[0, : len(own)] = occurrences[: len(own)]
     in_class[1, : len(own)] = 1
-    counts = Counts(int(in_class[0].sum()), int(in_class[1].sum()), top["token"].to_numpy(np.int64)[order],
-                    top["n"].to_numpy(np.int64)[order], own, in_class[0], in_class[1])
+    counts = Counts(int(in_class[0].sum()), int(in_class[1].sum()), frequent[order],
+                    occurrences[order], own, in_class[0], in_class[1])
     shares = (in_class[0] + 1) / (in_class[0] + 1).sum()
     model = Model(counts, np.log(shares).astype(np.float32), np.zeros((BUCKETS, CLASSES), np.float32))
     observed = _summed(texts, model, False)
