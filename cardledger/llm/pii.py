@@ -1,7 +1,7 @@
 """Personal data in texts: patterns, and terms that give a protected value away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. Sanitising these
-alone can leave words beside them that reveal the same value. How much a term reveals is estimated
+alone can leave words in the text that reveal the same value. How much a term reveals is estimated
 from the corpus: the pointwise mutual information of term and value, as a share of the value's own
 information. At 1 the term occurs with that value only. Terms above one threshold are removed, and
 those above a lower one are generalised.
@@ -9,6 +9,8 @@ those above a lower one are generalised.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,24 +27,27 @@ PATTERNS = {
 TOO_LARGE = "^0*(25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}|[1-9][0-9]{3,})$"  # a number above 255
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
 WORD = r"[\p{L}\p{N}]+"
-REACH = 60  # characters before and after a value in which terms are judged
-MIN_TEXTS = 3  # different texts that must hold a term beside a value
+MIN_TEXTS = 3  # different texts that must hold both a term and a value
 REMOVE, GENERALISE = 0.9, 0.7
 SMALL_ROWS = 1_000_000
 
 
-def located(text: Column, pattern: str, first: Column | int = 0) -> Column:
-    """``start``, ``stop`` (exclusive) and ``value`` of each match; positions are code points."""
+def located(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """``start``, ``stop`` (exclusive) and ``value`` of each match; positions are code points.
+
+    With ``wanted``, only the matches whose value it accepts are listed.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    start = F.struct((F.lit(first) + F.lit(0)).cast("long").alias("at"),
+    start = F.struct(F.lit(0).cast("long").alias("at"),
                      F.array().cast("array<struct<start:long,stop:long,value:string>>").alias("spans"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + pair["gap"]
         stop = begin + F.length(pair["value"])
-        return F.struct(stop.alias("at"), F.array_append(done["spans"], F.struct(
-            begin.alias("start"), stop.alias("stop"), pair["value"].alias("value"))).alias("spans"))
+        longer = F.array_append(done["spans"], F.struct(begin.alias("start"), stop.alias("stop"), pair["value"].alias("value")))
+        spans = F.when(wanted(pair["value"]), longer).otherwise(done["spans"]) if wanted else longer
+        return F.struct(stop.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
     return F.aggregate(pairs, start, add, lambda done: done["spans"])
@@ -74,27 +79,31 @@ def protected_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*parts))
 
 
-def _terms(text: Column, spans: Column, reach: int) -> Column:
-    """The words within ``reach`` characters of each span, outside of all spans."""
-    def around(s: Column) -> Column:
-        left = F.greatest(s["start"] - reach, F.lit(0))
-        sides = F.concat(located(F.substring(text, (left + 1).cast("int"), (s["start"] - left).cast("int")), WORD, left),
-                         located(F.substring(text, (s["stop"] + 1).cast("int"), F.lit(reach)), WORD, s["stop"]))
-        clear = F.filter(sides, lambda w: ~F.exists(spans, lambda o: (w["start"] < o["stop"]) & (o["start"] < w["stop"])))
-        return F.transform(clear, lambda w: F.struct(
-            F.xxhash64(s["kind"], F.lower(s["value"])).alias("entity"), F.lower(w["value"]).alias("term"),
-            w["start"].alias("start"), w["stop"].alias("stop")))
-    return F.flatten(F.transform(spans, around))
+def _terms(texts: DataFrame, *keep: str) -> DataFrame:
+    """Each different ``term`` of the column ``text``, in lower case, beside the columns ``keep``."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    return texts.select(*keep, F.explode(words).alias("term")).withColumn("term", F.lower("term"))
+
 
+def _places(text: Column, spans: Column, told: Column, remove: float) -> Column:
+    """Spans of the terms in the map ``told`` wherever they stand in ``text`` outside of ``spans``."""
+    places = located(text, WORD, lambda w: F.map_contains_key(told, F.lower(w)))
+    clear = F.filter(places, lambda w: ~F.exists(spans, lambda o: (w["start"] < o["stop"]) & (o["start"] < w["stop"])))
+    return F.transform(clear, lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), w["stop"].alias("stop"),
+        F.when(told[F.lower(w["value"])] >= remove, "term").otherwise("hint").alias("kind"), F.lower(w["value"]).alias("value")))
 
-def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = REACH,
-                       min_texts: int = MIN_TEXTS, remove: float = REMOVE, generalise: float = GENERALISE) -> DataFrame:
+
+def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_texts: int = MIN_TEXTS,
+                       remove: float = REMOVE, generalise: float = GENERALISE) -> DataFrame:
     """``id``, ``text`` and ``spans`` of every row, with pattern matches and revealing terms.
 
     A span has ``start``, ``stop`` (code points, end exclusive), ``kind`` and ``value``. Kinds are
     those of ``PATTERNS`` (their spans always stay), ``term`` for a word to remove and ``hint`` for
-    one to generalise. A word is judged where it stands within ``reach`` characters of a value that
-    it occurs with in ``min_texts`` different texts at least; copies of a text are no new evidence.
+    one to generalise. Every word of a text is judged against every value in it, however far apart
+    they stand, and a revealing word is marked at all its places in the texts that hold the value.
+    Both must occur together in ``min_texts`` different texts at least: in a single text, each
+    word of its own would seem to reveal the value. Copies of a text are no new evidence.
 
     A null text has no spans. Rows with null or repeated ids are handled row by row. Only the two
     named columns are read.
@@ -102,29 +111,36 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     body = F.coalesce("text", F.lit(""))
     base = rows.select("id", F.xxhash64("text").alias("mark"), body.alias("text"), protected_spans(body).alias("spans"))
-    near = stored(base.where(F.size("spans") > 0).select("id", "mark", _terms(F.col("text"), F.col("spans"), reach).alias("terms")),
-                  "terms-near-values").select("id", "mark", F.explode("terms").alias("t")).select("id", "mark", "t.*")
-
-    pairs = (near.groupBy("entity", "term").agg(F.count_distinct("mark").alias("both")).where(F.col("both") >= min_texts))
-    values = near.groupBy("entity").agg(F.count_distinct("mark").alias("with_value"))
-    pairs = pairs.join(values, "entity").checkpoint()
-    asked = pairs.select("term").distinct()
-    if asked.count() <= SMALL_ROWS:
-        asked = F.broadcast(asked)
-    words = rows.select(F.xxhash64("text").alias("mark"), F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    held = (words.join(asked, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    total = rows.agg(F.approx_count_distinct("text")).first()[0]
-    shared = F.ln(F.lit(float(total)) * F.col("both") / F.col("with_value") / F.col("with_term"))
-    revealing = (pairs.join(held, "term").withColumn("told", shared / F.ln(F.lit(float(total)) / F.col("with_value")))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    held = stored(base.where(F.size("spans") > 0).select("mark", F.explode(entities).alias("entity")).distinct(), "values-in-texts")
+
+    # A value in fewer texts cannot share enough of them with any term.
+    values = held.groupBy("entity").agg(F.count(F.lit(1)).alias("with_value")).where(F.col("with_value") >= min_texts)
+    recurring = held.join(values, "entity").checkpoint()
+    texts = rows.select(F.xxhash64("text").alias("mark"), "text")
+    asked = recurring.select("mark").distinct()
+    together = stored(_terms(texts.join(_small(asked), "mark", "left_semi"), "mark").distinct().join(recurring, "mark"), "terms-with-values")
+    pairs = (together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.first("with_value").alias("with_value"))
+             .where(F.col("both") >= min_texts).checkpoint())
+    spread = (_terms(texts, "mark").join(_small(pairs.select("term").distinct()), "term", "left_semi").distinct()
+              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    total = float(rows.agg(F.approx_count_distinct("text")).first()[0])
+    shared = F.ln(F.lit(total) * F.col("both") / F.col("with_value") / F.col("with_term"))
+    # A value that all texts hold has no information to give away.
+    revealing = (pairs.where(F.col("with_value") < total).join(spread, "term")
+                 .withColumn("told", F.try_divide(shared, F.ln(F.lit(total) / F.col("with_value"))))
                  .where(F.col("told") >= generalise).select("entity", "term", "told"))
-    kind = F.when(F.col("told") >= remove, "term").otherwise("hint")
-    added = (near.join(revealing, ["entity", "term"]).groupBy("id", "mark", "start", "stop", "term").agg(F.max("told").alias("told"))
-             .groupBy("id", "mark").agg(F.collect_list(F.struct(
-                 "start", F.lit(len(PATTERNS)).alias("rank"), "stop", kind.alias("kind"), F.col("term").alias("value"))).alias("added")))
-    same = base["id"].eqNullSafe(added["id"]) & (base["mark"] == added["mark"])
-    all_spans = F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "added")))
-    return base.join(added, same, "left").select(base["id"], "text", all_spans.alias("spans"))
+    told = (together.join(revealing, ["entity", "term"]).groupBy("mark", "term").agg(F.max("told").alias("told"))
+            .groupBy("mark").agg(F.map_from_entries(F.collect_list(F.struct("term", "told"))).alias("told"))).checkpoint()
+    added = _places(F.col("text"), F.col("spans"), F.col("told"), remove)
+    all_spans = F.when(F.col("told").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", added)))
+    if (told.agg(F.sum(F.size("told"))).first()[0] or 0) <= SMALL_ROWS:
+        told = F.broadcast(told)
+    return base.join(told, "mark", "left").select("id", "text", all_spans.alias("spans"))
+
+
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -163,6 +163,17 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_revealing_terms_are_found_far_from_the_value_and_at_all_places(spark):
+    # The name and the address are made up. They stand over 200 characters apart.
+    rows = [(i, f"Quillon {sentence(i, 50)} bo@ex.org quillon, {sentence(100 + i, 50)} QUILLON") for i in range(4)]
+    rows += [(0, rows[0][1]), (None, rows[1][1])] + [(i, sentence(i, 100)) for i in range(10, 60)]
+    got = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        terms = [(s.start, s.stop) for s in r.spans if s.kind == "term"]
+        assert terms == [m.span() for m in re.finditer("quillon", r.text.lower())]
+
+
 def test_benchmark_passages_survive_replaced_words(spark, docs, odd, none):
     items = spark.createDataFrame([(7, ITEM), (8, sentence(99, 30)), (9, None), (None, ITEM)], "item_id int, text string")
     changed = ITEM.split()
