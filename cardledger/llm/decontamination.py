@@ -2,7 +2,8 @@
 
 A seed is a mask over neighbouring words: some positions are hashed, the others are ignored. Equal
 hashes of a document and a benchmark item give a hit, even if ignored words were replaced. Around
-each hit the words are then compared one by one.
+each hit the words are then compared one by one. Items shorter than a mask are looked up by all of
+their words.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def words_of(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame, words: Column, masks: Sequence[Sequence[int]], *keep: str) -> DataFrame:
-    """One row per mask and word position with ``seed`` and ``at``.
+    """One row per mask and word position with ``mask`` (its number), ``seed`` and ``at``.
 
     Words are hashed once. Each position then gets the hashes that the masks look at side by side,
     so the seeds are computed on plain columns.
@@ -39,7 +40,7 @@ def _seeds(df: DataFrame, words: Column, masks: Sequence[Sequence[int]], *keep:
     rows = hashed.where(F.size("h") > 0).select(*keep, F.posexplode(beside).alias("at", "w"))
     seeds = F.array(*[F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"w.w{m}") for m in mask]))
                       for n, mask in enumerate(masks)])
-    return rows.select(*keep, "at", F.explode(seeds).alias("seed")).where("seed IS NOT NULL")
+    return rows.select(*keep, "at", F.posexplode(seeds).alias("mask", "seed")).where("seed IS NOT NULL")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -50,13 +51,19 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     Words are compared without case and punctuation. A passage counts if, somewhere on it,
     ``similarity`` of ``passage_words`` neighbouring words agree (of all words, if the item is
     shorter); the best such place is returned, once per document and item. Items with fewer
-    words than the longest mask are too short to tell from common phrases and are not searched.
-    Null texts hold no words. Rows with a null id are left out.
+    words than the longest mask count only where all of their words agree, so an item of one word
+    is found wherever that word stands. Null texts hold no words. Rows with a null id are left out.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     tests = (items.select(F.col(item_id).alias("item_id"), words_of(F.col(item_text)).alias("item"))
-             .where(F.col("item_id").isNotNull() & (F.size("item") > max(map(max, masks)))).distinct())
-    wanted = _seeds(tests, F.col("item"), masks, "item_id").withColumnRenamed("at", "item_at")
+             .where(F.col("item_id").isNotNull() & (F.size("item") > 0)).distinct())
+    longest = max(map(max, masks)) + 1
+    short = sorted(r[0] for r in tests.select(F.size("item")).distinct().collect() if r[0] < longest)
+    masks = [*masks, *(range(n) for n in short)]
+    # A short item has one seed, that of the mask over all of its words.
+    widths = F.array(*[F.lit(len(m) if isinstance(m, range) else longest) for m in masks])
+    wanted = (_seeds(tests.withColumn("width", F.least(F.size("item"), F.lit(longest))), F.col("item"), masks, "item_id", "width")
+              .where(widths[F.col("mask")] == F.col("width")).select("item_id", "seed", F.col("at").alias("item_at")))
     if wanted.count() <= SMALL_ROWS:
         wanted = F.broadcast(wanted)
     hits = (_seeds(docs, words_of(F.col("text")), masks, "doc_id")

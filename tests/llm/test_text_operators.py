@@ -184,6 +184,14 @@ def test_benchmark_passages_survive_replaced_words(spark, docs, odd, none):
     assert decontamination.find_passages(none, items).count() == 0 == decontamination.find_passages(docs, items.where("false")).count()
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote it?"), (2, "one two three four five six seven eight"), (3, ITEM)], "item_id int, text string")
+    rows = [(1, f"{PASSAGE} who WROTE it {PASSAGE}"), (2, "who never wrote it"), (3, "one two three four five six seven eight"),
+            (4, "one two three four five six seven nine"), (5, ITEM), (6, "who wrote")]
+    found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.similarity) for r in found} == {(1, 1, 60, 1), (3, 2, 0, 1), (5, 3, 0, 1)}
+
+
 def test_language_filter_on_held_out_texts(spark, none):
     letters = {"aa": "bcdeio", "bb": "fghaeu"}
 
