@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import let, packed, read_documents, unpacked
+from cardledger.llm.texts import let, packed, read_documents, stored, unpacked
 
 MAX_REPEATS = 2.0
 BLOCKS = 1024
 _HALVINGS = 50
+_UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Sources or blocks of sources are sent to all tasks up to this many rows.
 SMALL_ROWS = 1_000_000
 
@@ -124,11 +125,13 @@ def mix_sources(df: DataFrame, key: str, source: str, tokens: Column, entropy: f
 
 
 def word_count(text: Column) -> Column:
-    """Words between single spaces, which is close to the number of tokens and cheap."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    """Runs without white space, and single characters of scripts that put none between words."""
+    # The plain ranges come first, so that most characters are settled without a look at their script.
+    word = rf"[!-~\x{{a1}}-\x{{dff}}[^{_UNSPACED}\s\p{{Z}}]]++"
+    return F.regexp_count(text, F.lit(rf"{word}|[\x{{e00}}-\x{{10ffff}}&&[{_UNSPACED}]]"))
 
 
 def mix_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice, in 1,024 blocks of equal mixture."""
     docs = read_documents(spark, source_dir).select("doc_id", "source", word_count(F.col("text")).alias("tokens"))
-    return mix_sources(docs, "doc_id", "source", F.col("tokens"))
+    return mix_sources(stored(docs, "document-sizes"), "doc_id", "source", F.col("tokens"))

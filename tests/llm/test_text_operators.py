@@ -227,6 +227,12 @@ def test_model_beats_single_token_counts_on_held_out_texts(spark, none):
     assert maxent.score_texts(none, model, counts).count() == 0
 
 
+def test_words_are_counted_across_any_white_space_and_without_it(spark):
+    want = {"one two": 2, " one\ttwo\n\nthree\u00a0four ": 4, "": 0, "漢字 かな": 4, "see 漢字x": 4, "ไทย": 3, "don't": 1}
+    got = spark.createDataFrame([(t,) for t in want], "text string").select("text", mixing.word_count(F.col("text")))
+    assert dict(map(tuple, got.collect())) == want
+
+
 def test_mixture_meets_its_limit_and_draws_its_weights(spark, odd, none):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 2400 THEN 'a' WHEN id < 2900 THEN 'b' END AS source", "10 AS epoch")
     sizes = rows.groupBy("source").agg(F.sum("epoch").alias("tokens"))
