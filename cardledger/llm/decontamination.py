@@ -87,9 +87,10 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
 
 
 def without_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage; rows with a null id stay."""
-    found = find_passages(docs, items, doc_id, text).select(F.col("doc_id").alias("_found")).distinct()
-    rows = packed(docs, _id=F.col(doc_id))
+    """The rows of ``docs`` that hold no benchmark passage; those without an id go by their text."""
+    own = F.concat(F.lit("id "), F.col(doc_id).cast("string"))
+    rows = packed(docs, _id=F.coalesce(own, F.concat(F.lit("text "), F.xxhash64(text).cast("string"))), _text=F.col(text))
+    found = find_passages(rows, items, "_id", "_text").select(F.col("doc_id").alias("_found")).distinct()
     return unpacked(rows.join(found, rows["_id"] == found["_found"], "left_anti"), docs.columns)
 
 

@@ -192,6 +192,13 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.similarity) for r in found} == {(1, 1, 60, 1), (3, 2, 0, 1), (5, 3, 0, 1)}
 
 
+def test_benchmark_passages_go_from_rows_without_an_id(spark):
+    items = spark.createDataFrame([(7, ITEM)], "item_id int, text string")
+    rows = [(None, PASSAGE), (None, f"{PASSAGE} {ITEM}"), (None, None), (1, ITEM), (2, PASSAGE)]
+    kept = decontamination.without_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[0], rows[2], rows[4]], key=repr)
+
+
 def test_language_filter_on_held_out_texts(spark, none):
     letters = {"aa": "bcdeio", "bb": "fghaeu"}
 
