@@ -45,12 +45,14 @@ def shard_records(df: DataFrame, key: str, weights: Sequence[float] = (1.0,) * S
 
     Positions follow blocks of hashed keys, then keys. Only the number of rows per (shard,
     block) is summed up across blocks, at most ``len(weights) * blocks`` rows, so no task
-    orders a whole shard. Equal rows get positions of their own; input columns named ``shard``
-    or ``slot`` are replaced. An empty input gives an empty result.
+    orders a whole shard. Rows that share a key are numbered, and the number is hashed with the
+    key, so that the uses of a repeated record are spread over its shard. Input columns named
+    ``shard`` or ``slot`` are replaced. An empty input gives an empty result.
     """
-    rows = packed(df, _key=F.col(key)).select(
+    use = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    rows = packed(df, _key=F.col(key)).withColumn("_use", use).select(
         "record", "_key", rendezvous_shard(F.col("_key"), weights).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(1), F.col("_key").cast("string")), F.lit(blocks)).alias("_block"))
+        F.pmod(F.xxhash64("_use", F.col("_key").cast("string")), F.lit(blocks)).alias("_block"))
     before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_rows"))
               .select("shard", "_block",

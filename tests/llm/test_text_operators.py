@@ -63,6 +63,14 @@ def test_sharding_fills_slots_and_grows_into_the_new_shard_only(spark, odd, none
     assert sharding.shard_records(none, "doc_id").count() == 0
 
 
+def test_repeated_records_are_spread_over_their_shard(spark):
+    twice = spark.range(2000).union(spark.range(2000))
+    got = sharding.shard_records(twice, "id", [1.0, 1.0]).groupBy("shard", "id").agg(
+        F.count("*").alias("n"), (F.max("slot") - F.min("slot")).alias("apart")).collect()
+    assert len(got) == 2000 and all(r.n == 2 for r in got)
+    assert sum(r.apart > 100 for r in got) > 1600  # two random places of 2,000 are 667 apart on average
+
+
 def _phrases(text):
     seen, start = set(), 0
     for end in range(1, len(text) + 1):
