@@ -1,9 +1,9 @@
-"""Removal of repeated byte windows by a depth-limited radix sort of text suffixes.
+"""Removal of repeated byte windows by grouping them on hashes of their content.
 
-Suffixes are told apart by their first ``length`` bytes only, one digit at a time, most
-significant digit first. A group with a single member is dropped after each pass; what is equal
-after the last digit is exactly the set of repeated windows. Digits are taken by content, so that
-most suffixes need not be listed one by one:
+Windows of ``length`` bytes are split into ever smaller groups. A group with a single member is
+dropped after each pass; what is equal after the last one is exactly the set of repeated windows.
+Windows are not ordered by their leading bytes, so most of them need not be listed one by one.
+They are told apart by:
 
 1. the window's anchor (``windows.anchor_runs``), for whole runs of neighbouring windows;
 2. all bytes of the run, which settles runs that lie inside a longer repetition;
@@ -11,7 +11,7 @@ most suffixes need not be listed one by one:
    neighbouring anchor offsets have in common;
 4. the few bytes before and after the core, which complete the window.
 
-Digits of more than eight bytes are compared as 64-bit hashes; a window has passed two of them at
+Parts of more than eight bytes are compared as 64-bit hashes; a window has passed two of them at
 least, so 128 bits agree before it counts as repeated.
 """
 
