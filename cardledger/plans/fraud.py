@@ -71,16 +71,17 @@ def expired_account_flag(df: DataFrame) -> Column:
 
 
 def with_sequence_flags(txns: DataFrame, rules: FraudRules = DEFAULT_RULES,
-                        city: bool = True, probing: bool = True) -> DataFrame:
+                        city: bool = True, probing: bool = True, apart: tuple[str, ...] = ()) -> DataFrame:
     """Add ``city_change`` and ``amount_probing`` flags to transactions carrying ``city``.
 
-    Needs ``txn_id, txn_ts, card_no, amount, result`` and, for the city rule, ``city``.
+    Needs ``txn_id, txn_ts, card_no, amount, result`` and, for the city rule, ``city``. Rows that
+    differ in the columns ``apart`` don't see each other.
     """
     look_us = rules.lookback_minutes * MICROS_PER_MINUTE
     slice_us = max(rules.slice_minutes * MICROS_PER_MINUTE, look_us)
     base = txns.withColumn("_ts_us", epoch_micros("txn_ts"))
     sliced = time_sliced(base, "_ts_us", look_us, slice_us)
-    part = ["card_no", "_slice"]
+    part = ["card_no", *apart, "_slice"]
     flags = {}
     if probing:
         w_rows = Window.partitionBy(*part).orderBy("_ts_us", "txn_id")
@@ -171,8 +172,8 @@ def evaluate_rules(latest: DataFrame, profiles: DataFrame, history: DataFrame,
                              "expired_account": expired_account_flag(full)})
 
 
-def hits_of(flagged: DataFrame) -> DataFrame:
-    """One report row per transaction and rule that fired."""
+def hits_of(flagged: DataFrame, *also: str) -> DataFrame:
+    """One report row per transaction and rule that fired, with the columns ``also``."""
     any_hit = None
     for r in RULES:
         any_hit = F.col(r) if any_hit is None else any_hit | F.col(r)
@@ -180,7 +181,7 @@ def hits_of(flagged: DataFrame) -> DataFrame:
     return (flagged.where(any_hit)
             .select("*", F.explode(fired).alias("rule"))
             .select("txn_id", "txn_ts", "card_no", "client_id", "full_name", "document_no",
-                    "amount", "rule", F.col("txn_date").alias("report_date")))
+                    "amount", "rule", F.col("txn_date").alias("report_date"), *also))
 
 
 def fraud_report(latest: DataFrame, profiles: DataFrame, history: DataFrame,
