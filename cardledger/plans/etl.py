@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import schemas
@@ -289,22 +289,37 @@ def fact_changes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         "txn_id", "action", *LATEST_COLUMNS[1:], F.col("_s_txn_ts").alias("_old_ts"))
 
 
+def without_outdated(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` less those of operations that ``fact`` has from a later file by now."""
+    stored = stored_versions_of(fact, changes).select("txn_id", F.col("file_name").alias("_now"))
+
+    def order(name: str) -> Column:
+        return F.struct(file_date_of(F.col(name)), F.col(name))
+
+    outdated = changes.join(stored, "txn_id").where(order("file_name") < order("_now")).select("txn_id")
+    return changes if outdated.isEmpty() else changes.join(outdated, "txn_id", "left_anti")
+
+
 def merge_into_fact(wr: WarehouseRoot, changes_path: str) -> list[dt.date]:
     """Rewrite only the day partitions that the stored change set touches; returns them.
 
+    A change set may be merged again after later ones: what they replaced stays replaced.
+
     The merged days are staged completely before any is replaced. A run that ends while days are
     being replaced may leave one without rows, so the next run finishes from the staged days and
     does not merge with the damaged table.
     """
     spark = wr.spark
     changes = spark.read.parquet(changes_path)
+    step = MergeStep(spark, f"{changes_path}-merge-step")
+    attempt = step.staged()
+    if attempt is None:
+        changes = without_outdated(wr.fact(), changes)
     days = sorted({r.d for r in changes.select(F.col("txn_date").alias("d")).union(
         changes.where(F.col("_old_ts").isNotNull()).select(F.to_date("_old_ts").alias("d"))
     ).distinct().collect()})
     if not days:
         return []
-    step = MergeStep(spark, f"{changes_path}-merge-step")
-    attempt = step.staged()
     if attempt is None:
         attempt = uuid.uuid4().hex
         touched = wr.fact().where(F.col("txn_date").isin(days))
@@ -416,13 +431,15 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
         spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
             wr.path(marker))
     changes = spark.read.parquet(changes_path)
-    merge_into_fact(wr, changes_path)
+    merged = merge_into_fact(wr, changes_path)
     cands = day_candidates(conformed, day)
     assert_stored(conformed, cands, stored_versions_of(wr.fact(), cands),
                   spark.read.schema(schemas.REJECTS).parquet(f"{wr.path('rejects')}/file_date={load}"))
 
     if with_report:
-        refresh_report(wr, day)
+        # After an earlier day was loaded again, the report still sees the newest dimensions.
+        newest = max(day, wr.state_before(dt.date.max) or day)
+        refresh_report(wr, newest, merged if newest > day else ())
 
     # the log row
     lines, valid_ids, acts, clients, opened, blocked = together(
@@ -441,11 +458,12 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
     return row
 
 
-def refresh_report(wr: WarehouseRoot, day: dt.date) -> None:
+def refresh_report(wr: WarehouseRoot, day: dt.date, merged: Sequence[dt.date] = ()) -> None:
     """Bring the report up to the load of ``day``, over all loads since it was last refreshed.
 
     Days to recompute are those of changed transactions (and the next day, through the look-back),
-    the loaded days, and every day with transactions of cards whose profile changed.
+    the loaded days, and every day with transactions of cards whose profile changed. ``merged`` names
+    days that an earlier load has changed again.
     """
     spark = wr.spark
     last = wr.reported_before(day)
@@ -463,6 +481,7 @@ def refresh_report(wr: WarehouseRoot, day: dt.date) -> None:
                           F.date_add(F.to_date("_old_ts"), 1))).alias("txn_date"))
     days = changed.union(wr.fact().join(moved, "card_no", "left_semi").select("txn_date"))
     affected = {r[0] for r in days.where("txn_date IS NOT NULL").distinct().collect()} | {d for d, _ in loads}
+    affected |= {d + dt.timedelta(days=i) for d in merged for i in (0, 1)}
     history = wr.dimension("terminal_history", day.isoformat(), HISTORY_SCHEMA)
     refresh_report_days(spark, wr, new, history, sorted(affected))
     spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(

@@ -17,15 +17,20 @@ def _initial(c: str) -> F.Column:
     return F.concat(F.substring(c, 1, 1), F.lit("."))
 
 
+def phone_digits(phone: str) -> F.Column:
+    """The digits before the first letter; a number that starts with the trunk prefix 8 gets 7."""
+    before_letter = F.regexp_extract(phone, r"^[^\p{L}]*", 0)
+    digits = F.regexp_replace(before_letter, r"[^0-9]", "")
+    return F.when((F.length(digits) == 11) & digits.startswith("8"),
+                  F.concat(F.lit("7"), F.substring(digits, 2, 10))).otherwise(digits)
+
+
 def client_name_parts(customers: DataFrame) -> DataFrame:
     initial = _initial
     short = F.concat(F.col("last_name"), F.lit(" "), initial("first_name"),
                      F.when(F.col("patronymic").isNotNull(), initial("patronymic"))
                      .otherwise(F.lit("")))
-    before_letter = F.regexp_extract("phone", r"^[^\p{L}]*", 0)
-    digits = F.regexp_replace(before_letter, r"[^0-9]", "")
-    digits = F.when((F.length(digits) == 11) & digits.startswith("8"),
-                    F.concat(F.lit("7"), F.substring(digits, 2, 10))).otherwise(digits)
+    digits = phone_digits("phone")
     return customers.select(
         "client_id", F.upper("last_name").alias("last_upper"), short.alias("short_name"),
         F.substring("document_no", 1, 4).alias("doc_series"),
@@ -87,8 +92,10 @@ def json_member_k(events: DataFrame) -> DataFrame:
     when the object has a member "k" of any value."""
     keys = F.json_object_keys("props")
     # Spark's JSON functions forgive single quotes or text after the object, but not the same ones.
+    # A stray bracket closes the list around the text early, but not an object around it.
     alone = F.json_array_length(F.concat(F.lit("["), "props", F.lit("]"))) == 1
-    well_formed = alone & F.try_parse_json("props").isNotNull()
+    member = F.json_object_keys(F.concat(F.lit('{"all":'), "props", F.lit("}"))) == F.array(F.lit("all"))
+    well_formed = alone & member & F.try_parse_json("props").isNotNull()
     has_k = F.coalesce(well_formed & F.array_contains(keys, "k"), F.lit(False))
     k = F.from_json("props", "k bigint", {"mode": "PERMISSIVE"}).getField("k")
     return events.select("event_id", F.when(has_k, k).alias("k"), has_k.alias("has_k"))

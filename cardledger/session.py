@@ -59,6 +59,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def use_checkpoints(spark: SparkSession) -> None:
+    """Make sure that ``DataFrame.checkpoint`` has a folder, the shared one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared root for one run of a writing job."""
     return f"{shared_root(spark)}/cardledger/{label}-{uuid.uuid4().hex[:12]}"

@@ -29,10 +29,12 @@ def test_equal_turnovers_share_a_rank(spark):
 
 
 def test_json_member_needs_a_well_formed_object(spark):
-    props = ['{"k": 1}', "{'k': 1}", '{"k": 1} x', '{"k": 1},{"k": 2}', '{"k": "a"}', '{"j": 1}', "[1]", None]
+    props = ['{"k": 1}', "{'k': 1}", '{"k": 1} x', '{"k": 1},{"k": 2}', '{"k": "a"}', '{"j": 1}', "[1]", None,
+             '{"k":1}]', '{"k":1}],[2', '{"k":1}]x', '{"k":1}}', '{"k":1},"j":{"k":1}', ' { "k" : 7 } ', "", "{}", '{"k":1']
     got = scalar.json_member_k(spark.createDataFrame(list(enumerate(props)), "event_id long, props string"))
     assert [(r.k, r.has_k) for r in got.orderBy("event_id").collect()] == [
-        (1, True), (None, False), (None, False), (None, False), (None, True), (None, False), (None, False), (None, False)]
+        (1, True), (None, False), (None, False), (None, False), (None, True), (None, False), (None, False), (None, False),
+        *[(None, False)] * 5, (7, True), *[(None, False)] * 3]
 
 
 def test_merge_finishes_after_a_day_was_lost_half_way(spark, tmp_path, monkeypatch):

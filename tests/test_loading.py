@@ -29,6 +29,20 @@ def test_daily_load_rerun_changes_nothing(spark, small_dir):
     assert _snapshot(spark, root) == state1
 
 
+def test_reloading_an_earlier_day_keeps_later_corrections(spark, small_dir):
+    """The second day's files correct operations of the first, and client data changed since."""
+    feeds, root = Feeds(spark, small_dir), new_work_dir(spark, "test-reload")
+    first, second = dt.date(2025, 9, 14), dt.date(2025, 9, 15)
+    etl.build_warehouse(spark, etl.Sources(feeds, dt.date(2025, 9, 13)), root, load="2025-09-13")
+    row = etl.daily_load(spark, feeds, root, first).collect()
+    between = _snapshot(spark, root)
+    etl.daily_load(spark, feeds, root, second)
+    state = _snapshot(spark, root)
+    assert {r.txn_id for r in between[0]} & {r.txn_id for r in set(between[0]) - set(state[0])}
+    assert etl.daily_load(spark, feeds, root, first).collect() == row
+    assert _snapshot(spark, root) == state
+
+
 def _tables(spark, root, load):
     wr = etl.WarehouseRoot(spark, root)
     rejects = spark.read.schema(catchup.REJECTS_BY_DAY).parquet(wr.path("rejects"))
