@@ -12,31 +12,27 @@ class CuckooFilter:
     """Holds 16-bit fingerprints of 64-bit keys.
 
     Each key has two possible buckets. A key that was added is always found; another one is found
-    by chance about once in 8,000 times. When a table is full, a further one twice as large is
-    added, so no insertion fails.
+    by chance about once in 8,000 times. When the filter is full, all buckets get more slots, so no
+    insertion fails. Keys with equal fingerprints in a common bucket have both buckets in common,
+    so it does not matter whose fingerprint a removal takes.
     """
 
     def __init__(self, capacity: int = 1024):
-        self.tables: list[np.ndarray] = []
-        self._extend(capacity)
+        buckets = 1 << max(3, int(np.ceil(np.log2(max(capacity, 1) / SLOTS / 0.85))))
+        self.table = np.zeros((buckets, SLOTS), np.uint16)
 
-    def _extend(self, capacity: int) -> None:
-        buckets = 1 << max(3, int(np.ceil(np.log2(capacity / SLOTS / 0.85))))
-        self.tables.append(np.zeros((buckets, SLOTS), np.uint16))
-
-    @staticmethod
-    def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = np.asarray(keys).astype(np.int64).view(np.uint64)
         prints = ((keys >> np.uint64(48)) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
-        first = keys & np.uint64(buckets - 1)
-        return prints, first.astype(np.int64), CuckooFilter._other(first, prints, buckets)
+        first = keys & np.uint64(len(self.table) - 1)
+        return prints, first.astype(np.int64), self._other(first, prints)
 
-    @staticmethod
-    def _other(bucket, prints, buckets: int):
-        jump = (np.asarray(prints, np.uint64) * np.uint64(0x5BD1E995)) & np.uint64(buckets - 1)
+    def _other(self, bucket, prints):
+        jump = (np.asarray(prints, np.uint64) * np.uint64(0x5BD1E995)) & np.uint64(len(self.table) - 1)
         return (np.asarray(bucket, np.uint64) ^ jump).astype(np.int64)
 
-    def _put(self, table: np.ndarray, mark: int, first: int, second: int) -> bool:
+    def _put(self, mark: int, first: int, second: int) -> bool:
+        table = self.table
         for bucket in (first, second):
             free = np.flatnonzero(table[bucket] == 0)
             if len(free):
@@ -44,10 +40,10 @@ class CuckooFilter:
                 return True
         moved, bucket = [], second
         for kick in range(_KICKS):
-            slot = kick % SLOTS
+            slot = kick % table.shape[1]
             moved.append((bucket, slot, table[bucket, slot]))
             mark, table[bucket, slot] = int(table[bucket, slot]), mark
-            bucket = int(self._other(bucket, mark, len(table)))
+            bucket = int(self._other(bucket, mark))
             free = np.flatnonzero(table[bucket] == 0)
             if len(free):
                 table[bucket, free[0]] = mark
@@ -58,35 +54,30 @@ class CuckooFilter:
 
     def add(self, keys: np.ndarray) -> None:
         """Add keys; each must not be in the filter yet."""
-        table = self.tables[-1]
-        places = zip(*[x.tolist() for x in self._places(keys, len(table))], strict=True)
-        for i, (mark, first, second) in enumerate(places):
-            if not self._put(table, mark, first, second):
-                self._extend(2 * table.size)
-                return self.add(keys[i:])
+        for place in zip(*[x.tolist() for x in self._places(keys)], strict=True):
+            if not self._put(*place):
+                self.table = np.hstack((self.table, np.zeros((len(self.table), SLOTS), np.uint16)))
+                self._put(*place)
 
     def remove(self, keys: np.ndarray) -> None:
         """Remove keys that were added before."""
-        for key in keys:
-            for table in self.tables:
-                mark, first, second = (x[0] for x in self._places(np.array([key]), len(table)))
-                held = [(b, s) for b in (first, second) for s in np.flatnonzero(table[b] == mark)]
-                if held:
-                    table[held[0]] = 0
+        for mark, *buckets in zip(*[x.tolist() for x in self._places(keys)], strict=True):
+            for bucket in buckets:
+                held = np.flatnonzero(self.table[bucket] == mark)
+                if len(held):
+                    self.table[bucket, held[0]] = 0
                     break
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), bool)
-        for table in self.tables:
-            prints, first, second = self._places(keys, len(table))
-            found |= (table[first] == prints[:, None]).any(1) | (table[second] == prints[:, None]).any(1)
-        return found
+        prints, first, second = self._places(keys)
+        return (self.table[first] == prints[:, None]).any(1) | (self.table[second] == prints[:, None]).any(1)
 
     def to_bytes(self) -> list[bytes]:
-        return [t.tobytes() for t in self.tables]
+        """One piece for each ``SLOTS`` slots of the buckets."""
+        return [part.tobytes() for part in np.hsplit(self.table, self.table.shape[1] // SLOTS)]
 
     @classmethod
-    def from_bytes(cls, tables: list[bytes]) -> CuckooFilter:
+    def from_bytes(cls, parts: list[bytes]) -> CuckooFilter:
         made = cls.__new__(cls)
-        made.tables = [np.frombuffer(t, np.uint16).reshape(-1, SLOTS).copy() for t in tables]
+        made.table = np.hstack([np.frombuffer(p, np.uint16).reshape(-1, SLOTS) for p in parts])
         return made

@@ -125,13 +125,15 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text
     A text that is null or has no letter gets ``und`` and 0; equal scores go to the language
     first in the alphabet. Input columns named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values travel: a broadcast object would need its class on the executors.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(data):
         import pandas as pd
-        chances = shared.value.chances()
-        return pd.DataFrame([shared.value.predict(d, chances) for d in data], columns=["lang_pred", "score"])
+        known = LanguageFilter(*shared.value)
+        chances = known.chances()
+        return pd.DataFrame([known.predict(d, chances) for d in data], columns=["lang_pred", "score"])
 
     names = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     guess = predicted(F.coalesce(F.col(text), F.lit("")).cast("binary"))

@@ -96,6 +96,16 @@ class Model(NamedTuple):
         return z - np.log(np.exp(z).sum(1, keepdims=True))
 
 
+def _sent(spark: SparkSession, model: Model) -> Broadcast:
+    """The model's plain values: a broadcast object would need its class on the executors."""
+    return spark.sparkContext.broadcast((tuple(model.counts), model.bias, model.weights))
+
+
+def _received(shared: Broadcast) -> Model:
+    counts, *rest = shared.value
+    return Model(Counts(*counts), *rest)
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("token", pa.int64()), ("ending", pa.int32()), ("n", pa.int64())])
     for batch in batches:
@@ -108,7 +118,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _feature_counts(shared: Broadcast, expected: bool):
     """Observed or expected tokens per (feature bucket, class), summed over a task's texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = _received(shared)
         sums = np.zeros(BUCKETS * CLASSES)
         for batch in batches:
             hashes, endings, sizes = tokens(batch.column(0).to_pylist())
@@ -130,7 +140,7 @@ def _feature_counts(shared: Broadcast, expected: bool):
 
 
 def _summed(texts: DataFrame, model: Model, expected: bool) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = _sent(texts.sparkSession, model)
     cells = texts.mapInArrow(_feature_counts(shared, expected), "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
     found = cells.toArrow()  # at most BUCKETS * CLASSES rows
     out = np.zeros(BUCKETS * CLASSES)
@@ -176,7 +186,7 @@ def _scored(shared: Broadcast):
                         ("model_log", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = _received(shared)
         counts = model.counts
         within = np.log10(counts.class_tokens + counts.class_distinct + 1)
         for batch in batches:
@@ -213,7 +223,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, doc_id: str =
     null text is an empty one, with its end token alone. Each row is scored by itself, also if its
     id is null or repeated. Only the two named columns are read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _sent(docs.sparkSession, model)
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = stored(docs.select(F.col(doc_id).cast("long"), data).mapInArrow(_scored(shared), SCORED)
                   .withColumn("row", F.monotonically_increasing_id()), "text-scores")

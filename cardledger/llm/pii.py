@@ -82,7 +82,7 @@ def protected_spans(text: Column) -> Column:
 def _terms(texts: DataFrame, *keep: str) -> DataFrame:
     """Each different ``term`` of the column ``text``, in lower case, beside the columns ``keep``."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    return texts.select(*keep, F.explode(words).alias("term")).withColumn("term", F.lower("term"))
+    return texts.select(*keep, F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term"))
 
 
 def _places(text: Column, spans: Column, told: Column, remove: float) -> Column:
@@ -122,8 +122,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     together = stored(_terms(texts.join(_small(asked), "mark", "left_semi"), "mark").distinct().join(recurring, "mark"), "terms-with-values")
     pairs = (together.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.first("with_value").alias("with_value"))
              .where(F.col("both") >= min_texts).checkpoint())
-    spread = (_terms(texts, "mark").join(_small(pairs.select("term").distinct()), "term", "left_semi").distinct()
-              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    # Each of n copies of a text counts as 1/n, so words are summed without bringing copies together.
+    copies = texts.groupBy("mark").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
+    weighted = texts.join(_small(copies), "mark", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    spread = (_terms(weighted, "weight").join(_small(pairs.select("term").distinct()), "term", "left_semi")
+              .groupBy("term").agg(F.round(F.sum("weight")).alias("with_term")))
     total = float(rows.agg(F.approx_count_distinct("text")).first()[0])
     shared = F.ln(F.lit(total) * F.col("both") / F.col("with_value") / F.col("with_term"))
     # A value that all texts hold has no information to give away.

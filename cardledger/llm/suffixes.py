@@ -169,12 +169,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.expr(e).alias(c) for c, e in PLACE.items()]), "anchor", *PLACE)
     cores = stored(_beside(texts, samples, "inner").mapInArrow(_cores(length), CORES), "repeat-cores")
     again = cores.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # What a window has around its core becomes one number, to keep these rows narrow.
+    rim = F.expr("xxhash64(anchor, i, concat(substring(before, i + 1), substring(after, 1, i)))")
     windows = (cores.join(again, ["anchor", "core"], "left_semi")
                .withColumn("i", F.explode(F.sequence("low", "high")))
-               .withColumn("rim", F.expr("concat(substring(before, i + 1), substring(after, 1, i))")))
-    equal = windows.groupBy("anchor", "core", "i", "rim").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = (windows.join(equal, ["anchor", "core", "i", "rim"], "left_semi")
-              .select("id", "mark", (F.col("first") + F.col("i")).alias("start"), F.lit(1).alias("windows")))
+               .select("core", rim.alias("rim"), "id", "mark", (F.col("first") + F.col("i")).alias("start")))
+    equal = windows.groupBy("core", "rim").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    single = windows.join(equal, ["core", "rim"], "left_semi").select("id", "mark", "start", F.lit(1).alias("windows"))
     return _beside(texts, _per_text(whole.union(single), "start", "windows"), "left").drop("mark").mapInArrow(
         _cut(length), KEPT)
 

@@ -105,6 +105,15 @@ def test_cuckoo_filter_keeps_all_keys_through_growth_and_deletion():
     assert cuckoo.contains(keys[1500:]).all() and cuckoo.contains(keys[:1500]).mean() < 0.02
 
 
+def test_deleting_many_keys_from_a_grown_filter_loses_no_other():
+    keys = np.unique(np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 60_000))
+    cuckoo = CuckooFilter(4000)
+    cuckoo.add(keys)
+    cuckoo.remove(keys[::2])
+    assert CuckooFilter.from_bytes(cuckoo.to_bytes()).contains(keys[1::2]).all()
+    assert cuckoo.contains(keys[::2]).mean() < 0.02
+
+
 def test_shared_lines_go_and_come_back_when_documents_are_deleted(docs, none):
     index = lines.index_lines(docs)
     got = {r.id: r for r in lines.drop_shared_lines(docs, index).collect()}
