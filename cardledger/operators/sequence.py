@@ -24,6 +24,7 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
                     prev: Sequence[str] = (), nxt: Sequence[str] = (),
                     last_known: Sequence[str] = (), running_sum: Sequence[str] = (),
                     key_total: Sequence[str] = (), key_first: Sequence[str] = (),
+                    trailing: tuple[str, int] | None = None,
                     slice_minutes: int = DAY_MINUTES) -> DataFrame:
     """Add, in the order ``(ts_us, tiebreak)`` within ``key``:
 
@@ -32,7 +33,9 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
     * ``last_known_<c>`` - the latest non-NULL ``c`` up to and including this row;
     * ``running_<c>`` - the sum of ``c`` from the key's first row to this one;
     * ``total_<c>`` - the sum of ``c`` over the key;
-    * ``first_<c>`` - ``c`` of the key's first row.
+    * ``first_<c>`` - ``c`` of the key's first row;
+    * ``trailing=(c, n)`` adds ``trail_<c>``, the sum of ``c`` over this row and up to ``n - 1``
+      rows directly before it, and ``trail_rows``, their number. ``c`` must not be NULL.
     """
     slice_us = slice_minutes * MICROS_PER_MINUTE
     rows = df.withColumn("_slice", F.floor(F.col(ts_us) / F.lit(slice_us)))
@@ -45,6 +48,11 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
     local.update({f"_ln_{c}": F.lead(c).over(w) for c in nxt})
     local.update({f"_lk_{c}": F.last(c, ignorenulls=True).over(upto) for c in last_known})
     local.update({f"_rs_{c}": F.sum(c).over(upto) for c in running_sum})
+    if trailing:
+        value, held = trailing[0], trailing[1] - 1
+        local["_pos"] = F.row_number().over(w)
+        local["_ts"] = F.sum(value).over(w.rowsBetween(-held, 0))
+        local.update({f"_back{k}": F.lag(value, k).over(w) for k in range(1, held)})
     rows = rows.withColumns(local)
 
     aggs = [F.lit(1).alias("_one")]
@@ -55,6 +63,9 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
     aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_slk_{c}")
              for c in last_known]
     aggs += [F.sum(c).alias(f"_ss_{c}") for c in {*running_sum, *key_total}]
+    if trailing:  # the slice's last values, newest first
+        aggs += [F.max(F.when(F.col("_last_in_slice"), F.col(f"_back{k}" if k else value))).alias(f"_end{k}")
+                 for k in range(held)]
     summary = rows.groupBy(key, "_slice").agg(*aggs)
     ws = Window.partitionBy(key).orderBy("_slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,6 +83,10 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
                 for c in last_known]
     carried += [F.sum(f"_ss_{c}").over(before).alias(f"_prs_{c}") for c in running_sum]
     carried += [F.sum(f"_ss_{c}").over(whole).alias(f"_tot_{c}") for c in key_total]
+    if trailing:
+        # Every active slice has a row, so the ``held`` slices before this one hold enough.
+        ends = F.array_compact(F.array(*[F.col(f"_end{k}") for k in reversed(range(held))]))
+        carried.append(F.flatten(F.collect_list(ends).over(ws.rowsBetween(-held, -1))).alias("_ends"))
     summary = summary.select(*carried)
 
     rows = rows.join(summary, [key, "_slice"])
@@ -90,43 +105,12 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
         out[f"total_{c}"] = F.col(f"_tot_{c}")
     for c in key_first:
         out[f"first_{c}"] = F.col("_key_head").getField(c)
+    if trailing:
+        lacking = F.greatest(F.lit(0), F.least(F.lit(held + 1) - F.col("_pos"), F.size("_ends")))
+        out[f"trail_{value}"] = F.aggregate(
+            F.slice("_ends", F.size("_ends") - lacking + 1, lacking), F.col("_ts"),
+            lambda total, v: (total + v).cast(rows.schema["_ts"].dataType))
+        out["trail_rows"] = F.least(F.col("_pos"), F.lit(held + 1)) + lacking
     rows = rows.withColumns(out)
     return rows.drop(*[c for c in rows.columns if c.startswith("_") and c not in df.columns])
 
-
-def with_trailing_rows(df: DataFrame, key: str, ts_us: str, tiebreak: str, value: str,
-                       n: int, slice_minutes: int = DAY_MINUTES) -> DataFrame:
-    """Add ``trail_sum`` and ``trail_count``: sum and count of ``value`` over this row and up
-    to ``n - 1`` rows directly before it in the key's order, across slice edges.
-
-    Each slice carries the last ``n - 1`` values of itself; a row near the start of its slice
-    takes what it lacks from the tails of the previous ``n - 1`` active slices (each has at
-    least one row, so they always hold enough).
-    """
-    k = n - 1
-    slice_us = slice_minutes * MICROS_PER_MINUTE
-    rows = df.withColumn("_slice", F.floor(F.col(ts_us) / F.lit(slice_us)))
-    w = Window.partitionBy(key, "_slice").orderBy(ts_us, tiebreak)
-    frame = w.rowsBetween(-k, 0)
-    rows = rows.withColumns({"_pos": F.row_number().over(w),
-                             "_cnt": F.count(F.lit(1)).over(Window.partitionBy(key, "_slice")),
-                             "_lsum": F.sum(value).over(frame),
-                             "_lcnt": F.count(value).over(frame)})
-    order = F.struct(F.col(ts_us), F.col(tiebreak))
-    tails = rows.where(F.col("_pos") > F.col("_cnt") - k).groupBy(key, "_slice").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"),
-                                                         F.col(value).alias("v")))),
-                    lambda x: x["v"]).alias("_tail"))
-    ws = Window.partitionBy(key).orderBy("_slice").rowsBetween(-k, -1)
-    before = F.flatten(F.collect_list("_tail").over(ws))
-    tails = tails.select(key, "_slice", F.slice(
-        before, F.greatest(F.lit(1), F.size(before) - k + 1), k).alias("_before"))
-    rows = rows.join(tails, [key, "_slice"])
-    missing = F.greatest(F.lit(0), F.least(F.lit(k) - F.col("_pos") + 1, F.size("_before")))
-    borrowed = F.slice(F.col("_before"), -missing, missing)
-    extra_sum = F.aggregate(borrowed, F.lit(0).cast("decimal(28,2)"),
-                            lambda acc, x: (acc + x).cast("decimal(28,2)"))
-    rows = rows.withColumns({
-        "trail_sum": F.when(missing > 0, F.col("_lsum") + extra_sum).otherwise(F.col("_lsum")),
-        "trail_count": F.col("_lcnt") + missing})
-    return rows.drop("_slice", "_pos", "_cnt", "_lsum", "_lcnt", "_before")

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from cardledger import schemas
 from cardledger.operators.timeslice import MICROS_PER_MINUTE, epoch_micros, time_sliced
@@ -70,6 +71,23 @@ def expired_account_flag(df: DataFrame) -> Column:
     return F.coalesce(F.col("txn_date") > F.col("account_valid_to"), F.lit(False))
 
 
+def probing_us(declines: int, rows: WindowSpec) -> Column:
+    """The time from the first of ``declines`` declines to the approval directly after them, with
+    strictly falling amounts throughout; NULL for all other rows."""
+    probed = F.col("result") == "APPROVED"
+    for k in range(1, declines + 1):
+        newer = F.col("amount") if k == 1 else F.lag("amount", k - 1).over(rows)
+        probed = probed & (F.lag("result", k).over(rows) == "DECLINED") & (F.lag("amount", k).over(rows) > newer)
+    return F.when(probed, F.col("_ts_us") - F.lag("_ts_us", declines).over(rows))
+
+
+def city_gap_us() -> Column:
+    """The time since the card's latest transaction in another known city, from the columns of
+    ``with_city_edges``; NULL without one."""
+    return F.when(F.col("city").isNotNull(), F.when(F.col("_after_run_us") == F.col("_ts_us"), F.lit(0)).otherwise(
+        F.col("_ts_us") - F.col("_before_run_us")))
+
+
 def with_sequence_flags(txns: DataFrame, rules: FraudRules = DEFAULT_RULES,
                         city: bool = True, probing: bool = True, apart: tuple[str, ...] = ()) -> DataFrame:
     """Add ``city_change`` and ``amount_probing`` flags to transactions carrying ``city``.
@@ -85,22 +103,11 @@ def with_sequence_flags(txns: DataFrame, rules: FraudRules = DEFAULT_RULES,
     flags = {}
     if probing:
         w_rows = Window.partitionBy(*part).orderBy("_ts_us", "txn_id")
-        n = rules.probe_declines
-        cond = F.col("result") == "APPROVED"
-        for k in range(1, n + 1):
-            newer = F.col("amount") if k == 1 else F.lag("amount", k - 1).over(w_rows)
-            cond = (cond & (F.lag("result", k).over(w_rows) == "DECLINED")
-                    & (F.lag("amount", k).over(w_rows) > newer))
-        cond = cond & (F.col("_ts_us") - F.lag("_ts_us", n).over(w_rows)
-                       <= F.lit(rules.probe_minutes * MICROS_PER_MINUTE))
-        flags["amount_probing"] = F.coalesce(cond, F.lit(False))
+        flags["amount_probing"] = F.coalesce(
+            probing_us(rules.probe_declines, w_rows) <= rules.probe_minutes * MICROS_PER_MINUTE, F.lit(False))
     if city:
         sliced = with_city_edges(sliced, part)
-        near = F.lit(rules.city_minutes * MICROS_PER_MINUTE)
-        moved = F.col("city").isNotNull() & (
-            (F.col("_ts_us") - F.col("_before_run_us") <= near)
-            | (F.col("_after_run_us") == F.col("_ts_us")))
-        flags["city_change"] = F.coalesce(moved, F.lit(False))
+        flags["city_change"] = F.coalesce(city_gap_us() <= rules.city_minutes * MICROS_PER_MINUTE, F.lit(False))
     return sliced.withColumns(flags).where("_own").drop(
         "_ts_us", "_slice", "_own", "_before_run_us", "_after_run_us")
 

@@ -104,9 +104,9 @@ def card_bursts(latest: DataFrame, gap_minutes: int = BURST_GAP_MINUTES,
     1. Rows are clustered by (card, time slice) with a look-back of one gap copied from the
        previous slice, sorted, and ``burst_starts`` numbers the bursts starting inside each
        slice in one streaming pass per partition.
-    2. ``burst_no`` adds the starts of the card's earlier slices, from a table of one row per
-       active (card, slice), so no step orders all of one card's rows together.
-    3. Bursts are aggregated with a partial, map-side aggregation.
+    2. The rows of each slice are summed up per burst, with a partial, map-side aggregation.
+    3. A running count of starts numbers the bursts, and a burst that crosses slice edges is put
+       together. Bursts lie more than a gap apart, so a card has few of them, however busy it is.
     """
     base = latest.select("txn_id", "card_no", "txn_ts", "amount", "result").withColumn(
         "_ts_us", epoch_micros("txn_ts"))
@@ -115,17 +115,16 @@ def card_bursts(latest: DataFrame, gap_minutes: int = BURST_GAP_MINUTES,
     ordered = sliced.repartition("card_no", "_slice").sortWithinPartitions(
         "card_no", "_slice", "_ts_us", "txn_id")
     rows = ordered.mapInPandas(lambda it: burst_starts(it, gap_minutes), BURST_COLUMNS)
-    per_slice = rows.groupBy("card_no", "_slice").agg(F.max("_local").alias("_starts"))
-    earlier = Window.partitionBy("card_no").orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    per_slice = per_slice.select("card_no", "_slice", F.coalesce(
-        F.sum("_starts").over(earlier), F.lit(0)).alias("_before"))
-    rows = rows.join(per_slice, ["card_no", "_slice"])
-    rows = rows.withColumn("burst_no", (F.col("_before") + F.col("_local")).cast("int"))
-    return rows.groupBy("card_no", "burst_no").agg(
-        F.min("txn_ts").alias("burst_start"), F.max("txn_ts").alias("burst_end"),
-        F.count(F.lit(1)).alias("txns"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
-        F.count_if(F.col("result") == "DECLINED").alias("declined"))
+    parts = rows.groupBy("card_no", "_slice", "_local").agg(
+        F.min("txn_ts").alias("start"), F.max("txn_ts").alias("end"), F.count(F.lit(1)).alias("n"),
+        F.sum("amount").alias("total"), F.count_if(F.col("result") == "DECLINED").alias("refused"))
+    # Rows before a slice's first start (``_local`` 0) go on with the burst of an earlier slice.
+    upto = Window.partitionBy("card_no").orderBy("_slice", "_local").rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.withColumn("burst_no", F.sum((F.col("_local") > 0).cast("int")).over(upto).cast("int"))
+    return parts.groupBy("card_no", "burst_no").agg(
+        F.min("start").alias("burst_start"), F.max("end").alias("burst_end"),
+        F.sum("n").alias("txns"), F.sum("total").cast("decimal(28,2)").alias("amount"),
+        F.sum("refused").alias("declined"))
 
 
 def udf_scalar_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.sequence import with_neighbours, with_trailing_rows
+from cardledger.operators.sequence import with_neighbours
 from cardledger.operators.timeslice import MICROS_PER_MINUTE, epoch_micros, time_sliced
 from cardledger.plans.enrich import TXN_ENRICH_STEP, Warehouse, with_terminal_city
 from cardledger.plans.sqlsteps import with_steps
@@ -46,11 +46,10 @@ def card_running_totals(latest: DataFrame) -> DataFrame:
     a = latest.where(F.col("result") == "APPROVED").select(
         "txn_id", "card_no", "txn_ts", "amount").withColumn("_ts_us", epoch_micros("txn_ts"))
     n = with_neighbours(a, "card_no", "_ts_us", "txn_id", running_sum=["amount"],
-                        key_total=["amount"])
-    m = with_trailing_rows(n, "card_no", "_ts_us", "txn_id", "amount", 5)
-    return m.select(
+                        key_total=["amount"], trailing=("amount", 5))
+    return n.select(
         "txn_id", "card_no", F.col("running_amount").cast("decimal(28,2)").alias("running_total"),
-        (F.col("trail_sum").cast("double") / F.col("trail_count")).alias("moving_avg_5"),
+        (F.col("trail_amount").cast("double") / F.col("trail_rows")).alias("moving_avg_5"),
         F.try_divide(F.col("amount").cast("double"), F.col("total_amount").cast("double"))
         .alias("share_of_card"))
 

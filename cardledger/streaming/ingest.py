@@ -41,10 +41,15 @@ from cardledger.sources.tables import read_table, replace_partitions, write_part
 Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 
-def land_files(feed: DataFrame, landing: str, first: dt.date, last: dt.date) -> None:
-    """Drop the feed lines of the files dated ``first``..``last`` into the landing folder."""
+def land_files(feed: DataFrame, landing: str, first: dt.date, last: dt.date, writers: int = 32) -> None:
+    """Drop the feed lines of the files dated ``first``..``last`` into the landing folder.
+
+    Up to ``writers`` tasks share the lines of one feed file. All lines of an operation go to the same
+    one, so that its versions are compared within one micro-batch.
+    """
     day = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    (feed.where(day.between(F.lit(first), F.lit(last))).repartition("file_name")
+    (feed.where(day.between(F.lit(first), F.lit(last)))
+     .repartition("file_name", F.pmod(F.xxhash64("txn_id"), F.lit(writers)))
      .write.mode("append").parquet(landing))
 
 
