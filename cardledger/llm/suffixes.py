@@ -33,12 +33,16 @@ LENGTH = 200
 STEP = 16
 
 # ``place`` packs a run's first start, its windows less 1 and the distance to its anchor, to keep
-# the longest table of the job narrow.
+# the longest tables of the job narrow.
 RUNS = "anchor long, span long, id long, mark int, place long"
-PLACE = {"start": "place >> 16", "windows": "CAST((place >> 8 & 255) + 1 AS int)", "lead": "CAST(place & 255 AS int)"}
-CORES = ("anchor long, core long, id long, mark int, first long, low int, high int, "
-         "before binary, after binary")
-KEPT = "id long, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>"
+CORES = "core long, id long, mark int, first long, low int, high int, before binary, after binary"
+TEXTS = "id long, mark int, named boolean, n_bytes long, pressed binary"
+KEPT = "id long, named boolean, n_bytes long, kept binary, spans array<struct<start:long,stop:long>>"
+
+
+def _unpacked(place: int) -> tuple[int, int, int]:
+    """First start, number of windows and distance to the anchor."""
+    return place >> 16, (place >> 8 & 255) + 1, place & 255
 
 
 def _runs(length: int):
@@ -63,11 +67,11 @@ def _pressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts packed better than the shuffle would pack them."""
     codec = pa.Codec("zstd")
     for batch in batches:
-        texts = batch.column(2).to_pylist()
+        texts = batch.column(3).to_pylist()
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([len(t) for t in texts], pa.int64()),
+            [*batch.columns[:3], pa.array([len(t) for t in texts], pa.int64()),
              pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
-            names=["id", "mark", "n_bytes", "pressed"])
+            names=["id", "mark", "named", "n_bytes", "pressed"])
 
 
 def _cores(length: int):
@@ -76,7 +80,7 @@ def _cores(length: int):
     ``first`` is the earliest start that the core's windows could have, ``low`` to ``high`` are
     the starts, counted from there, that the run has.
     """
-    schema = pa.schema([*[(n, pa.int64()) for n in ("anchor", "core", "id")], ("mark", pa.int32()),
+    schema = pa.schema([("core", pa.int64()), ("id", pa.int64()), ("mark", pa.int32()),
                         ("first", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("before", pa.binary()),
                         ("after", pa.binary())])
 
@@ -84,56 +88,52 @@ def _cores(length: int):
         codec = pa.Codec("zstd")
         for batch in batches:
             out = []
-            for key, mark, size, pressed, runs in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for key, mark, _, size, pressed, runs in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 data = codec.decompress(pressed, size, asbytes=True)
-                for r in runs:
-                    start, last = r["start"], r["start"] + r["windows"] - 1
-                    place = start + r["lead"]
+                for start, windows, lead in map(_unpacked, runs):
+                    last, place = start + windows - 1, start + lead
                     for block in range((place - last) // STEP, (place - start) // STEP + 1):
                         first = place - block * STEP - STEP + 1
                         inner = first + STEP - 1
-                        out.append((r["anchor"], xxhash.xxh3_64_intdigest(data[inner : first + length], block),
-                                    key, mark, first, max(start - first, 0), min(last - first, STEP - 1),
+                        out.append((xxhash.xxh3_64_intdigest(data[inner : first + length], block), key,
+                                    mark, first, max(start - first, 0), min(last - first, STEP - 1),
                                     data[max(first, 0) : inner].rjust(STEP - 1, b"\0"),
                                     data[first + length : inner + length]))
             if out:
                 columns = [list(c) for c in zip(*out, strict=True)]
-                columns[1] = signed(columns[1])
+                columns[0] = signed(columns[0])
                 yield arrow_batch(schema, columns)
     return run
 
 
 def _cut(length: int):
-    schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
+    schema = pa.schema([("id", pa.int64()), ("named", pa.bool_()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
                         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
         for batch in batches:
             kept, spans = [], []
-            for size, pressed, runs in zip(*[c.to_pylist() for c in batch.columns[1:]], strict=True):
+            for size, pressed, runs in zip(*[c.to_pylist() for c in batch.columns[2:]], strict=True):
                 data = codec.decompress(pressed, size, asbytes=True)
                 merged: list[list[int]] = []
-                for r in sorted(runs or [], key=lambda r: r["start"]):
-                    stop = r["start"] + r["windows"] + length - 1
-                    if merged and r["start"] <= merged[-1][1]:
+                for start, windows, _ in map(_unpacked, sorted(runs or [])):
+                    stop = start + windows + length - 1
+                    if merged and start <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], stop)
                     else:
-                        merged.append([r["start"], stop])
+                        merged.append([start, stop])
                 edges = [0, *[x for span in merged for x in span], size]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 spans.append([{"start": a, "stop": b} for a, b in merged])
-            yield arrow_batch(schema, [batch.column(0), batch.column(1), kept, spans])
+            yield arrow_batch(schema, [*batch.columns[:3], kept, spans])
     return run
 
 
-def _per_text(spots: DataFrame, *columns: str) -> DataFrame:
-    return spots.groupBy("id", "mark").agg(F.collect_list(F.struct(*columns)).alias("runs"))
-
-
-def _beside(texts: DataFrame, spots: DataFrame, how: str) -> DataFrame:
-    same = texts["id"].eqNullSafe(spots["id"]) & (texts["mark"] == spots["mark"])
-    return texts.join(spots, same, how).select(texts["id"], *[texts[c] for c in texts.columns[1:]], "runs")
+def _beside(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Texts with the list ``runs`` of their places."""
+    per_text = places.groupBy("id", "mark").agg(F.collect_list("place").alias("runs"))
+    return texts.join(per_text, ["id", "mark"], how)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -150,8 +150,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not ANCHOR + 2 * STEP <= length <= 280:
         raise ValueError("length must be 64 to 280")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.hash(data).alias("mark"), data.alias("data"))
-    runs = rows.mapInArrow(_runs(length), RUNS)
+    key = F.col(doc_id).cast("long")
+    # A row without an id is told apart by 96 bits of hashes of its text.
+    rows = docs.select(F.coalesce(key, F.xxhash64(data)).alias("id"), F.hash(data).alias("mark"),
+                       key.isNotNull().alias("named"), data.alias("data"))
+    runs = rows.drop("named").mapInArrow(_runs(length), RUNS)
     anchors = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
                .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("settled")))
     shared = stored(runs.join(anchors, "anchor"), "repeat-runs")
@@ -162,22 +165,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min(F.struct("id", "mark", "place")).alias("one"))
     whole = shared.where("settled").select("id", "mark", "place").union(
         open_runs.join(spans.where("n > 1"), ["anchor", "span"], "left_semi").select("id", "mark", "place"))
-    whole = whole.select("id", "mark", *[F.expr(PLACE[c]).alias(c) for c in ("start", "windows")])
 
-    texts = rows.mapInArrow(_pressed, "id long, mark int, n_bytes long, pressed binary")
-    samples = _per_text(spans.select("anchor", "one.*").select("anchor", "id", "mark", *[
-        F.expr(e).alias(c) for c, e in PLACE.items()]), "anchor", *PLACE)
-    cores = stored(_beside(texts, samples, "inner").mapInArrow(_cores(length), CORES), "repeat-cores")
-    again = cores.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    texts = rows.mapInArrow(_pressed, TEXTS)
+    cores = stored(_beside(texts, spans.select("one.*"), "inner").mapInArrow(_cores(length), CORES), "repeat-cores")
+    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # What a window has around its core becomes one number, to keep these rows narrow.
-    rim = F.expr("xxhash64(anchor, i, concat(substring(before, i + 1), substring(after, 1, i)))")
-    windows = (cores.join(again, ["anchor", "core"], "left_semi")
+    rim = F.expr("xxhash64(i, concat(substring(before, i + 1), substring(after, 1, i)))")
+    windows = (cores.join(again, "core", "left_semi")
                .withColumn("i", F.explode(F.sequence("low", "high")))
-               .select("core", rim.alias("rim"), "id", "mark", (F.col("first") + F.col("i")).alias("start")))
+               .select("core", rim.alias("rim"), "id", "mark", F.expr("(first + i) << 16").alias("place")))
     equal = windows.groupBy("core", "rim").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = windows.join(equal, ["core", "rim"], "left_semi").select("id", "mark", "start", F.lit(1).alias("windows"))
-    return _beside(texts, _per_text(whole.union(single), "start", "windows"), "left").drop("mark").mapInArrow(
-        _cut(length), KEPT)
+    single = windows.join(equal, ["core", "rim"], "left_semi").select("id", "mark", "place")
+    kept = _beside(texts, whole.union(single), "left").drop("mark").mapInArrow(_cut(length), KEPT)
+    return kept.select(F.when(F.col("named"), F.col("id")).alias("id"), "n_bytes", "kept", "spans")
 
 
 def repeated_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
