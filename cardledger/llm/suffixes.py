@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.texts import arrow_batch, read_documents, signed, stored
@@ -31,6 +31,7 @@ from cardledger.llm.windows import ANCHOR, anchor_runs
 LENGTH = 200
 # Neighbouring anchor offsets whose windows share a core.
 STEP = 16
+HOT = 100_000
 
 # ``place`` packs a run's first start, its windows less 1 and the distance to its anchor, to keep
 # the longest tables of the job narrow.
@@ -136,8 +137,15 @@ def _beside(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return texts.join(per_text, ["id", "mark"], how)
 
 
+def _windows(cores: DataFrame) -> DataFrame:
+    """Each window of the cores. What it has around its core becomes one number, ``rim``."""
+    rim = F.expr("xxhash64(i, concat(substring(before, i + 1), substring(after, 1, i)))")
+    return cores.withColumn("i", F.explode(F.sequence("low", "high"))).select(
+        "core", rim.alias("rim"), "id", "mark", F.expr("shiftleft(first + i, 16)").alias("place"))
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   length: int = LENGTH) -> DataFrame:
+                   length: int = LENGTH, hot: int = HOT) -> DataFrame:
     """Cut every byte that lies in a ``length``-byte string found at another place as well.
 
     Places in the same text count, overlapping ones too, and strings are judged on the input.
@@ -145,7 +153,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     character) and ``spans`` (maximal cut runs, end exclusive). Ids are whole numbers; rows with a
     null or a repeated id are texts of their own, so equal rows repeat each other. A null text is
     an empty one and keeps nothing; texts shorter than ``length`` stay whole. Only the two named
-    columns are read. ``length`` must be 64 to 280.
+    columns are read. ``length`` must be 64 to 280. Places that share most of a window are compared
+    in one task, but for groups of more than ``hot`` of them, which are dealt over all tasks.
     """
     if not ANCHOR + 2 * STEP <= length <= 280:
         raise ValueError("length must be 64 to 280")
@@ -157,7 +166,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     runs = rows.drop("named").mapInArrow(_runs(length), RUNS)
     anchors = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
                .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("settled")))
-    shared = stored(runs.join(anchors, "anchor"), "repeat-runs")
+    shared = stored(runs.join(anchors, "anchor"), "repeat-runs", "zstd")
 
     open_runs = shared.where(~F.col("settled"))
     spans = open_runs.groupBy("anchor", "span").agg(
@@ -167,15 +176,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         open_runs.join(spans.where("n > 1"), ["anchor", "span"], "left_semi").select("id", "mark", "place"))
 
     texts = rows.mapInArrow(_pressed, TEXTS)
-    cores = stored(_beside(texts, spans.select("one.*"), "inner").mapInArrow(_cores(length), CORES), "repeat-cores")
-    again = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # What a window has around its core becomes one number, to keep these rows narrow.
-    rim = F.expr("xxhash64(i, concat(substring(before, i + 1), substring(after, 1, i)))")
-    windows = (cores.join(again, "core", "left_semi")
-               .withColumn("i", F.explode(F.sequence("low", "high")))
-               .select("core", rim.alias("rim"), "id", "mark", F.expr("(first + i) << 16").alias("place")))
-    equal = windows.groupBy("core", "rim").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single = windows.join(equal, ["core", "rim"], "left_semi").select("id", "mark", "place")
+    cores = stored(_beside(texts, spans.select("one.*"), "inner").mapInArrow(_cores(length), CORES), "repeat-cores", "zstd")
+    frequent = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot).select("core")
+    calm = cores.join(frequent, "core", "left_anti").repartition("core")
+    calm = _windows(calm.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("core"))).where("n > 1"))
+    calm = calm.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("core", "rim"))).where("n > 1")
+    busy = _windows(cores.join(frequent, "core", "left_semi"))
+    equal = busy.groupBy("core", "rim").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    busy = busy.join(equal, ["core", "rim"], "left_semi")
+    single = calm.select("id", "mark", "place").union(busy.select("id", "mark", "place"))
     kept = _beside(texts, whole.union(single), "left").drop("mark").mapInArrow(_cut(length), KEPT)
     return kept.select(F.when(F.col("named"), F.col("id")).alias("id"), "n_bytes", "kept", "spans")
 

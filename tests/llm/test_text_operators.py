@@ -161,8 +161,9 @@ def test_repeated_windows_match_brute_force(odd, none):
     for (key, _), d in zip(texts, data, strict=True):
         cut = {j for i in range(len(d) - size + 1) if seen[d[i : i + size]] > 1 for j in range(i, i + size)}
         want.append((key, len(d), bytes(b for i, b in enumerate(d) if i not in cut)))
-    got = [(r.id, r.n_bytes, bytes(r.kept)) for r in suffixes.remove_repeats(odd).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    for hot in (suffixes.HOT, 2):  # also with most groups taken for large ones
+        got = [(r.id, r.n_bytes, bytes(r.kept)) for r in suffixes.remove_repeats(odd, hot=hot).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
     assert suffixes.remove_repeats(none).count() == 0
 
 
