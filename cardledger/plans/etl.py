@@ -423,13 +423,12 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
     # (after success or after a failure past this point) reuses it rather than comparing the
     # day with a fact that already holds it.
     changes_path = f"{root}/_changes/load={load}"
-    marker = f"_changes_done/load={load}"
-    if not wr.exists(marker):
+    if load not in [name for _, name in wr.loads()]:
         cands = day_candidates(conformed, day)
         fact_changes(stored_versions_of(wr.fact(), cands), cands).write.mode(
             "overwrite").parquet(changes_path)
         spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
-            wr.path(marker))
+            wr.path(f"_changes_done/load={load}"))
     changes = spark.read.parquet(changes_path)
     merged = merge_into_fact(wr, changes_path)
     cands = day_candidates(conformed, day)
