@@ -206,13 +206,13 @@ def _feature_counts(shared: Broadcast, expected: bool):
         cells = np.flatnonzero(flat)
         for i in range(0, len(cells), 1 << 18):
             part = cells[i : i + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(flat[part])], names=["cell", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(flat[part].astype(np.float32))], names=["cell", "n"])
     return run
 
 
 def _summed(token_lists: DataFrame, model: Model, expected: bool) -> list[np.ndarray]:
     shared = _sent(token_lists.sparkSession, model)
-    cells = token_lists.mapInArrow(_feature_counts(shared, expected), "cell int, n double").groupBy("cell").agg(
+    cells = token_lists.mapInArrow(_feature_counts(shared, expected), "cell int, n float").groupBy("cell").agg(
         F.sum("n").cast("float").alias("n"))
     found = cells.toArrow()  # at most one row for each weight
     shapes = [m.weights.T.shape for m in model[1:]]
