@@ -85,7 +85,8 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int =
 
     ``prints`` has ``print`` and ``documents``, one row per fingerprint. In every table entry the
     most frequent fingerprint is the hub. Two members that are both close to the hub are linked
-    through it and not to each other, so a large group gives about one link per member.
+    through it and not to each other, so a large group gives about one link per member. No join
+    broadcasts a side: all of them grow with the number of fingerprints.
     """
     probes = lookups(segments, max_bits)
 
@@ -99,10 +100,10 @@ def similar_prints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int =
     entry = ["segment", "value"]
     members = looked_up([p for p in probes if not p[2]])
     hubs = members.groupBy(*entry).agg(F.max(F.struct("documents", "print"))["print"].alias("hub"))
-    members = members.join(hubs, entry).select(*entry, F.col("print").alias("b"), "hub")
+    members = members.join(hubs.hint("merge"), entry).select(*entry, F.col("print").alias("b"), "hub")
     close = "bit_count({0} ^ {1}) <= " + str(max_bits)
     by_hub = f"({close.format('a', 'hub')} AND {close.format('b', 'hub')})"
-    return (looked_up(probes).select(*entry, F.col("print").alias("a")).join(members, entry)
+    return (looked_up(probes).select(*entry, F.col("print").alias("a")).join(members.hint("merge"), entry)
             .where(f"a <> b AND {close.format('a', 'b')} AND (b = hub OR NOT {by_hub})").select("a", "b"))
 
 
@@ -120,11 +121,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .mapInArrow(_fingerprints(words), "id long, print long").checkpoint())
     prints = found.groupBy("print").agg(F.count(F.lit(1)).alias("documents"), F.min("id").alias("first"))
     groups = connected_components(similar_prints(prints, max_bits, segments))
-    named = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
+    named = prints.join(groups.withColumnRenamed("node", "print").hint("merge"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
-    owners = named.join(smallest, "component").select("print", F.col("smallest").alias("component"))
-    return found.join(owners, "print").select("id", "print", "component")
+    owners = named.join(smallest.hint("merge"), "component").select("print", F.col("smallest").alias("component"))
+    return found.join(owners.hint("merge"), "print").select("id", "print", "component")
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes of one component, and no others, get the same value. In each round every node joins
     the neighbour with the smallest hash of the round, if that is smaller than its own, and
     links inside the new groups go. Hashes differ by round, so chains shrink by a constant
-    factor. Only links are aggregated and joined; no task or driver holds a component.
+    factor. Only links are aggregated and joined; no task or driver holds a component. The joins
+    are merge joins, as a broadcast of either side would grow with the graph.
     """
     links = links.union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
     names = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(F.lit(turn), F.col(c)), F.col(c))
 
         joined = (links.groupBy("a").agg(F.min(rank("b")).alias("best"))
-                  .where(F.col("best") < rank("a")).select("a", F.col("best.b").alias("to"))).checkpoint()
+                  .where(F.col("best") < rank("a")).select("a", F.col("best.b").alias("to"))).checkpoint().hint("merge")
         names = (names.join(joined.withColumnRenamed("a", "component"), "component", "left")
                  .select("node", F.coalesce("to", "component").alias("component"))).checkpoint()
         for _ in range(2):  # rename one end, then the other

@@ -44,7 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     prepare(spark)
     copies = near_duplicates(docs).where("id <> component").select(F.col("id").alias("copy")).distinct()
     whole = _whole(docs)
-    return whole.join(copies, whole["document.doc_id"] == copies["copy"], "left_anti").select("document.*")
+    return whole.join(copies.hint("merge"), whole["document.doc_id"] == copies["copy"], "left_anti").select("document.*")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

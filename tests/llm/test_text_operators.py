@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardledger.llm import decontamination, language, lines, maxent, mixing, phrases, pii, sharding, simhash, suffixes
 from cardledger.llm.cuckoo import CuckooFilter
 from cardledger.llm.texts import prepare
@@ -143,6 +144,16 @@ def test_near_duplicates_match_all_pairs(docs, odd, none):
     assert simhash.near_duplicates(odd).count() == len(TEXTS) + 3 and simhash.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table(spark, docs):
+    before = {r.id: r.component for r in simhash.near_duplicates(docs).collect()}
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert {r.id: r.component for r in simhash.near_duplicates(docs).collect()} == before
+        assert corpus_pipeline.without_near_copies(spark, docs, "").count() == len(set(before.values()))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize(("segments", "bits"), [(2, 4), (3, 4), (4, 3), (5, 4)])
 def test_some_lookup_always_reaches_a_close_fingerprint(segments, bits):
     rng = random.Random(segments)
