@@ -60,6 +60,18 @@ def anonymised(table: DataFrame, secret: DataFrame) -> DataFrame:
         {c: F.when(F.col(c).isNotNull(), REPLACEMENTS[c](key)) for c in found}).drop("_secret")
 
 
+def anonymised_rows(table: DataFrame, secret: DataFrame) -> DataFrame:
+    """The rows of ``anonymised``, for tables in which the same cards and clients stand in many rows.
+
+    Enciphering costs far more than a join, so each combination of values is replaced once.
+    """
+    found = [c for c in table.columns if c in REPLACEMENTS]
+    values = table.select(*found).distinct().withColumns({f"_old_{c}": F.col(c) for c in found})
+    new = anonymised(values, secret).withColumnsRenamed({c: f"_new_{c}" for c in found})
+    same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in found]
+    return table.join(new, same).select(*[F.col(f"_new_{c}").alias(c) if c in found else c for c in table.columns])
+
+
 def copy_warehouse(wr: WarehouseRoot, load: str, target: str, secret: DataFrame) -> WarehouseRoot:
     """Write anonymised copies of the dimensions as of ``load``, the fact and the fraud report below ``target``.
 
@@ -68,8 +80,8 @@ def copy_warehouse(wr: WarehouseRoot, load: str, target: str, secret: DataFrame)
     copy = WarehouseRoot(wr.spark, target)
     for name, schema in DIM_SCHEMAS.items():
         anonymised(wr.dimension(name, load, schema), secret).write.parquet(copy.dim_path(name, load))
-    write_partitioned(anonymised(wr.fact(), secret), copy.path("transactions"), "txn_date", cluster_by="txn_id")
-    write_partitioned(anonymised(wr.report(), secret), copy.path("fraud_report"), "report_date")
+    write_partitioned(anonymised_rows(wr.fact(), secret), copy.path("transactions"), "txn_date", cluster_by="txn_id")
+    write_partitioned(anonymised_rows(wr.report(), secret), copy.path("fraud_report"), "report_date")
     return copy
 
 

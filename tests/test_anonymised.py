@@ -26,6 +26,19 @@ def test_values_of_another_form_and_null(spark):
     assert all(got[i].new > 0 and got[i].new != i for i in (1, 2, 3, 4))
 
 
+def test_repeated_values_are_replaced_once_and_every_row_stays(spark):
+    # Cards and people are made up for the test.
+    people = [("1" * 16, 7, "Ann Example"), ("2" * 16, 8, None), ("3" * 16, None, None), (None, None, "No Card")]
+    rows = spark.createDataFrame([(i, *people[i // 2 % 4]) for i in range(64)] * 2, "n long, card_no string, client_id long, full_name string")
+    secret = spark.createDataFrame([("made up for the test",)], "secret string")
+    replaced = anonymised.anonymised_rows(rows, secret)
+    assert replaced.columns == rows.columns
+    assert sorted(map(str, replaced.collect())) == sorted(map(str, anonymised.anonymised(rows, secret).collect()))
+    plan = replaced._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    enciphered = [i for i, line in enumerate(plan) if "sha2(" in line]
+    assert enciphered and all("Aggregate" in plan[i + 1] for i in enciphered)
+
+
 def test_copy_joins_like_the_original_and_raises_the_same_alerts(spark, small_dir):
     feeds, root = Feeds(spark, small_dir), new_work_dir(spark, "test-copy")
     wr = etl.WarehouseRoot(spark, root)
