@@ -62,7 +62,7 @@ def delivered_versions(lines: DataFrame, fact: DataFrame) -> DataFrame:
     delivered = latest_per_key(valid_lines(lines), ["txn_id", "file_date"],
                                [F.col("file_name").desc(), F.col("line_no").desc()]).withColumn(
         "txn_date", F.to_date("txn_ts")).select(*LATEST_COLUMNS, "file_date", F.lit(False).alias("_is_stored"))
-    stored = stored_versions_of(fact, delivered).select(
+    stored = stored_versions_of(fact, lines).select(
         *LATEST_COLUMNS, file_date_of(F.col("file_name")).alias("file_date"), F.lit(True).alias("_is_stored"))
     operation = Window.partitionBy("txn_id")
     in_order = operation.orderBy("file_date", "file_name")
@@ -135,7 +135,7 @@ def load_period(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, la
             wr.path(f"_changes_done/load={name}"))
     merge_into_fact(wr, changes_path)
     candidates = latest_from_conformed(lines)
-    assert_stored(lines, candidates, stored_versions_of(wr.fact(), candidates),
+    assert_stored(lines, candidates, stored_versions_of(wr.fact(), lines),
                   read_table(spark, wr.path("rejects"), REJECTS_BY_DAY).where(
                       F.col("file_date").between(F.lit(first), F.lit(last))))
     if with_report:

@@ -260,7 +260,8 @@ def stored_versions_of(fact: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Ids grow with time, and the fact is written sorted by id inside each day, so a literal id
     range lets the Parquet scan skip the row groups of older days by their statistics; the
-    range holds every candidate id, so nothing is missed.
+    range holds every candidate id, so nothing is missed. The lines that the candidates are chosen
+    from do as well in their place, and save making that choice just to know the range.
     """
     lo, hi = candidates.agg(F.min("txn_id"), F.max("txn_id")).first()
     if lo is None:
@@ -425,14 +426,14 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
     changes_path = f"{root}/_changes/load={load}"
     if load not in [name for _, name in wr.loads()]:
         cands = day_candidates(conformed, day)
-        fact_changes(stored_versions_of(wr.fact(), cands), cands).write.mode(
+        fact_changes(stored_versions_of(wr.fact(), conformed), cands).write.mode(
             "overwrite").parquet(changes_path)
         spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
             wr.path(f"_changes_done/load={load}"))
     changes = spark.read.parquet(changes_path)
     merged = merge_into_fact(wr, changes_path)
     cands = day_candidates(conformed, day)
-    assert_stored(conformed, cands, stored_versions_of(wr.fact(), cands),
+    assert_stored(conformed, cands, stored_versions_of(wr.fact(), conformed),
                   spark.read.schema(schemas.REJECTS).parquet(f"{wr.path('rejects')}/file_date={load}"))
 
     if with_report:

@@ -16,11 +16,11 @@ def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "ove
     Each task sorts its rows by the partition column (then ``cluster_by``), so it keeps one file
     open at a time and, with ``cluster_by``, writes row groups with narrow min/max statistics
     on that column; a busy day is written by many tasks in parallel rather than funnelled into
-    one.
+    one. Days are rewritten often, so the files are packed more tightly than by default.
     """
     order = [partition] + ([cluster_by] if cluster_by else [])
     (df.sortWithinPartitions(*order).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(partition).parquet(path))
 
 
 def overwrite_partition(rows: DataFrame, path: str, partition: str, value: dt.date) -> None:

@@ -7,6 +7,10 @@ day tables (daily totals, terminal hours, fraud alerts) are then recomputed for
 only, so late rows and corrections update past days. Progress lives in the checkpoint; a
 micro-batch replayed after a failure repeats the same idempotent upsert, so a restart neither
 loses nor doubles rows. ``trigger(availableNow=True)`` processes what is new, then stops.
+
+All files that wait at the start of a run form one micro-batch. Every micro-batch rewrites the
+days it touches, so with a fixed number of files in each, a month of twice the size would be
+rewritten twice as often.
 """
 
 from __future__ import annotations
@@ -50,7 +54,7 @@ def land_files(feed: DataFrame, landing: str, first: dt.date, last: dt.date, wri
     day = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")
     (feed.where(day.between(F.lit(first), F.lit(last)))
      .repartition("file_name", F.pmod(F.xxhash64("txn_id"), F.lit(writers)))
-     .write.mode("append").parquet(landing))
+     .write.mode("append").parquet(landing, compression="zstd"))
 
 
 def refresh_days(spark: SparkSession, root: str, fact: DataFrame, derived: list[Derived],
@@ -81,8 +85,8 @@ class UpsertBatches:
         # merge and the day refreshes below repeat exactly.
         marker = f"_changes_done/{tag}"
         if not wr.exists(marker):
-            fact_changes(stored_versions_of(wr.fact(), cands), cands).write.mode(
-                "overwrite").parquet(changes_path)
+            fact_changes(stored_versions_of(wr.fact(), batch), cands).write.mode(
+                "overwrite").parquet(changes_path, compression="zstd")
             self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(
                 wr.path(marker))
         days = merge_into_fact(wr, changes_path)
@@ -94,10 +98,15 @@ class UpsertBatches:
 
 
 def run_stream(spark: SparkSession, landing: str, checkpoint: str, handler: UpsertBatches,
-               files_per_batch: int = 8) -> None:
-    """Process every landing file not yet in the checkpoint, in micro-batches, then stop."""
-    stream = (spark.readStream.schema(TRANSACTIONS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+               files_per_batch: int | None = None) -> None:
+    """Process every landing file not yet in the checkpoint, then stop.
+
+    They form one micro-batch, or several of ``files_per_batch`` files.
+    """
+    reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
