@@ -22,3 +22,14 @@ def test_each_value_of_a_line_is_cleaned_once(spark, small_dir):
     plan = _plan(staging.conform_transactions(Feeds(spark, small_dir).transactions))
     assert plan.count("regexp_replace(card_no") == 1
     assert plan.count("regexp_replace(amount") == 1
+
+
+def test_sequence_rules_sort_a_card_once(spark):
+    txns = spark.createDataFrame([], "txn_id long, txn_ts timestamp_ntz, card_no string, amount int, result string, city string")
+    df = fraud.with_sequence_flags(txns.repartition(2))
+    assert _plan(df.repartition(2)).count("Sort [card_no") <= 1
+    rows = [(1, "A"), (2, "B"), (3, None), (4, "B")]
+    same_time = spark.createDataFrame(rows, "txn_id long, city string").select(
+        "txn_id", "city", F.lit("c").alias("card_no"), F.lit(0).alias("_slice"), F.lit(5).alias("_ts_us"))
+    gaps = fraud.with_city_edges(same_time, ["card_no", "_slice"]).select("txn_id", fraud.city_gap_us().alias("gap"))
+    assert dict(map(tuple, gaps.collect())) == {1: 0, 2: 0, 3: None, 4: 0}
