@@ -6,6 +6,10 @@ summary of one row per active (key, slice) - its first and last row, its totals,
 known values - is then ordered per key, which is cheap because a key has at most one summary
 row per slice. The summary supplies what a slice's edge rows need from earlier or later
 slices, and is joined back on (key, slice). Results equal a single window over the whole key.
+
+The summary is read off the last row of each slice, under the same windows as the rows themselves.
+Both then need the same columns of the same rows, so Spark makes and shuffles these only once. The
+join drops rows without a key or a time; they go at the start, or the two sides would differ in them.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.timeslice import MICROS_PER_MINUTE
 
-DAY_MINUTES = 24 * 60
+SLICE_MINUTES = 24 * 60
 
 
 def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
@@ -25,7 +29,7 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
                     last_known: Sequence[str] = (), running_sum: Sequence[str] = (),
                     key_total: Sequence[str] = (), key_first: Sequence[str] = (),
                     trailing: tuple[str, int] | None = None,
-                    slice_minutes: int = DAY_MINUTES) -> DataFrame:
+                    slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """Add, in the order ``(ts_us, tiebreak)`` within ``key``:
 
     * ``prev_<c>`` - ``c`` of the row before (NULL for the first row);
@@ -38,8 +42,8 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
       rows directly before it, and ``trail_rows``, their number. ``c`` must not be NULL.
     """
     slice_us = slice_minutes * MICROS_PER_MINUTE
-    rows = df.withColumn("_slice", F.floor(F.col(ts_us) / F.lit(slice_us)))
-    order = F.struct(F.col(ts_us), F.col(tiebreak))
+    rows = df.withColumn("_slice", F.floor(F.col(ts_us) / F.lit(slice_us))).where(
+        F.col(key).isNotNull() & F.col("_slice").isNotNull())
     w = Window.partitionBy(key, "_slice").orderBy(ts_us, tiebreak)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     local = {"_first_in_slice": F.lag(F.lit(1)).over(w).isNull(),
@@ -47,7 +51,9 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
     local.update({f"_lp_{c}": F.lag(c).over(w) for c in prev})
     local.update({f"_ln_{c}": F.lead(c).over(w) for c in nxt})
     local.update({f"_lk_{c}": F.last(c, ignorenulls=True).over(upto) for c in last_known})
-    local.update({f"_rs_{c}": F.sum(c).over(upto) for c in running_sum})
+    local.update({f"_rs_{c}": F.sum(c).over(upto) for c in (*running_sum, *key_total)})
+    if nxt or key_first:
+        local["_head"] = F.first(F.struct(*dict.fromkeys((*nxt, *key_first)))).over(upto)
     if trailing:
         value, held = trailing[0], trailing[1] - 1
         local["_pos"] = F.row_number().over(w)
@@ -55,18 +61,10 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
         local.update({f"_back{k}": F.lag(value, k).over(w) for k in range(1, held)})
     rows = rows.withColumns(local)
 
-    aggs = [F.lit(1).alias("_one")]
-    if prev:
-        aggs.append(F.max_by(F.struct(*prev), order).alias("_tail"))
-    if nxt or key_first:
-        aggs.append(F.min_by(F.struct(*{*nxt, *key_first}), order).alias("_head"))
-    aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_slk_{c}")
-             for c in last_known]
-    aggs += [F.sum(c).alias(f"_ss_{c}") for c in {*running_sum, *key_total}]
+    ends = {"_tail": F.struct(*prev)} if prev else {}
     if trailing:  # the slice's last values, newest first
-        aggs += [F.max(F.when(F.col("_last_in_slice"), F.col(f"_back{k}" if k else value))).alias(f"_end{k}")
-                 for k in range(held)]
-    summary = rows.groupBy(key, "_slice").agg(*aggs)
+        ends |= {f"_end{k}": F.col(f"_back{k}" if k else value) for k in range(held)}
+    summary = rows.where("_last_in_slice").withColumns(ends) if ends else rows.where("_last_in_slice")
     ws = Window.partitionBy(key).orderBy("_slice")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
@@ -79,10 +77,10 @@ def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
         carried.append(F.first("_head").over(
             ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ).alias("_key_head"))
-    carried += [F.last(f"_slk_{c}", ignorenulls=True).over(before).alias(f"_plk_{c}")
+    carried += [F.last(f"_lk_{c}", ignorenulls=True).over(before).alias(f"_plk_{c}")
                 for c in last_known]
-    carried += [F.sum(f"_ss_{c}").over(before).alias(f"_prs_{c}") for c in running_sum]
-    carried += [F.sum(f"_ss_{c}").over(whole).alias(f"_tot_{c}") for c in key_total]
+    carried += [F.sum(f"_rs_{c}").over(before).alias(f"_prs_{c}") for c in running_sum]
+    carried += [F.sum(f"_rs_{c}").over(whole).alias(f"_tot_{c}") for c in key_total]
     if trailing:
         # Every active slice has a row, so the ``held`` slices before this one hold enough.
         ends = F.array_compact(F.array(*[F.col(f"_end{k}") for k in reversed(range(held))]))

@@ -33,3 +33,14 @@ def test_sequence_rules_sort_a_card_once(spark):
         "txn_id", "city", F.lit("c").alias("card_no"), F.lit(0).alias("_slice"), F.lit(5).alias("_ts_us"))
     gaps = fraud.with_city_edges(same_time, ["card_no", "_slice"]).select("txn_id", fraud.city_gap_us().alias("gap"))
     assert dict(map(tuple, gaps.collect())) == {1: 0, 2: 0, 3: None, 4: 0}
+
+
+def test_rows_and_their_summary_share_a_shuffle(spark, tmp_path):
+    spark.range(50).selectExpr("id", "id % 7 AS k", "id * 1000000000 AS t").write.parquet(str(tmp_path / "rows"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = with_neighbours(spark.read.parquet(str(tmp_path / "rows")), "k", "t", "id", prev=["id"])
+        assert "ReusedExchange" in _plan(df)
+        assert {r.id: r.prev_id for r in df.collect()} == {i: i - 7 if i >= 7 else None for i in range(50)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
