@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cardledger.operators.timeslice import MICROS_PER_MINUTE
 
-SLICE_MINUTES = 24 * 60
+# Wide enough that a card has few summary rows, and still several slices a month for a busy one.
+SLICE_MINUTES = 5 * 24 * 60
 
 
 def with_neighbours(df: DataFrame, key: str, ts_us: str, tiebreak: str,
