@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.cuckoo import CuckooFilter
-from cardledger.llm.texts import arrow_batch, read_documents, signed, stored
+from cardledger.llm.texts import arrow_batch, read_documents, signed
+from cardledger.sources.tables import stored
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5

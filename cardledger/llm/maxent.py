@@ -22,7 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import arrow_batch, read_documents, stored
+from cardledger.llm.texts import arrow_batch, read_documents
+from cardledger.sources.tables import stored
 
 CLASSES = 32
 OWN_CLASSES = 12  # the most frequent tokens, each alone in its class

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import let, packed, read_documents, stored, unpacked
+from cardledger.llm.texts import let, packed, read_documents, unpacked
+from cardledger.sources.tables import stored
 
 MAX_REPEATS = 2.0
 BLOCKS = 1024

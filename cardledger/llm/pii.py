@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import read_documents, stored
+from cardledger.llm.texts import read_documents
+from cardledger.sources.tables import stored
 
 # Kinds in reporting order. Each match starts where its run of characters does (or where the
 # match before it ended) and takes all it can, so no text is scanned twice.

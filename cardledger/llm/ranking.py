@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import read_documents, stored
+from cardledger.llm.texts import read_documents
+from cardledger.sources.tables import stored
 
 # Terms are runs of digits, letters and all characters beyond ASCII; only A-Z lose their case.
 # In UTF-8 this can be told byte by byte.

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.texts import arrow_batch, read_documents, signed, stored
+from cardledger.llm.texts import arrow_batch, read_documents, signed
 from cardledger.llm.windows import ANCHOR, anchor_runs
+from cardledger.sources.tables import stored
 
 LENGTH = 200
 # Neighbouring anchor offsets whose windows share a core.

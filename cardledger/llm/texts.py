@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.session import new_work_dir, shared_root
+from cardledger.session import shared_root
 
 # Rows per Arrow batch sent to a Python worker: whole texts are long, so batches are short.
 ROWS_PER_BATCH = 2000
@@ -31,13 +31,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back, which ends its lineage."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path, compression=codec)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, f.type)

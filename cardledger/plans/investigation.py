@@ -16,6 +16,7 @@ from cardledger.plans.sqlsteps import with_steps
 from cardledger.plans.staging import LATEST_TRANSACTIONS_STEP
 from cardledger.session import use_checkpoints
 from cardledger.sources.feeds import Feeds
+from cardledger.sources.tables import stored
 
 
 def shared_values(customers: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def compromised_terminals(latest: DataFrame, terminals: DataFrame, rules: FraudR
     """
     flagged = with_sequence_flags(with_terminal_city(latest, terminals), rules)
     misuse = F.when(F.col("city_change") | F.col("amount_probing"), F.col("txn_ts"))
-    visits = flagged.groupBy("terminal_id", "card_no").agg(F.min("txn_ts").alias("first_visit"), F.min(misuse).alias("misuse"))
+    visits = stored(flagged.groupBy("terminal_id", "card_no").agg(
+        F.min("txn_ts").alias("first_visit"), F.min(misuse).alias("misuse")), "terminal-visits", "zstd")
     cards = visits.groupBy("card_no").agg(F.min("misuse").alias("misused_from"))
     overall = cards.agg(F.count("misused_from") / F.count("*")).scalar()
     before = F.count_if(F.col("first_visit") < F.col("misused_from"))

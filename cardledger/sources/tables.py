@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardledger.session import new_work_dir
+
 
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite",
                       cluster_by: str | None = None) -> None:
@@ -23,6 +25,16 @@ def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "ove
      .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(partition).parquet(path))
 
 
+def stored(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back, which ends its lineage.
+
+    A result that several later steps read is thus made once; Spark would plan each use of it anew.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path, compression=codec)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partition(rows: DataFrame, path: str, partition: str, value: dt.date) -> None:
     """Replace exactly one partition folder with ``rows`` (without the partition column).
 

@@ -13,7 +13,8 @@ from cardledger.llm.language import UNKNOWN, identify_languages, learn_languages
 from cardledger.llm.mixing import mix_sources, word_count
 from cardledger.llm.sharding import shard_records
 from cardledger.llm.simhash import near_duplicates
-from cardledger.llm.texts import prepare, read_documents, stored
+from cardledger.llm.texts import prepare, read_documents
+from cardledger.sources.tables import stored
 
 # A text is rejected if its best language has fewer of its n-grams; a shorter one has too few of them.
 MIN_LANGUAGE_SCORE = 0.3

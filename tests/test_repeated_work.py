@@ -44,3 +44,9 @@ def test_rows_and_their_summary_share_a_shuffle(spark, tmp_path):
         assert {r.id: r.prev_id for r in df.collect()} == {i: i - 7 if i >= 7 else None for i in range(50)}
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("job, scans", [
+    (investigation.compromised_terminals_job, 0)])
+def test_clean_transactions_are_made_once(spark, small_dir, job, scans):
+    assert _transaction_scans(job(spark, small_dir)) == scans
