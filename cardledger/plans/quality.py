@@ -3,10 +3,9 @@ and repeated deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.operators.latest import latest_per_key
 from cardledger.plans.dimensions import (
     ACCOUNT_DIMENSION_STEP,
     CARD_DIMENSION_STEP,
@@ -63,14 +62,14 @@ def file_balance(conformed: DataFrame) -> DataFrame:
     """Per delivered file: repeated lines, rejected, kept and superseded lines, with amounts."""
     totals = conformed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("file_rows"), F.count_distinct("line_no").alias("_lines"))
-    lines = conformed.dropDuplicates(["file_name", "line_no"])
-    kept = latest_per_key(valid_lines(lines), ["txn_id"], [
-        F.col("file_date").desc(), F.col("file_name").desc(), F.col("line_no").desc()]).select(
-        "file_name", "line_no", F.lit(True).alias("_kept"))
-    marked = lines.join(kept, ["file_name", "line_no"], "left")
-    valid = F.size("reasons") == 0
-    is_kept = valid & F.col("_kept").isNotNull()
-    is_sup = valid & F.col("_kept").isNull()
+    # Repeats of a line have its operation too, so one sort by operation tells them and the version kept.
+    rows = conformed.select("txn_id", "file_date", "file_name", "line_no", "amount", (F.size("reasons") == 0).alias("_valid"))
+    versions = Window.partitionBy("txn_id").orderBy(*[F.col(c).desc() for c in ("_valid", "file_date", "file_name", "line_no")])
+    marked = rows.withColumns({
+        "_kept": F.col("_valid") & (F.row_number().over(versions) == 1),
+        "_repeat": (F.lag("file_name").over(versions) == F.col("file_name")) & (F.lag("line_no").over(versions) == F.col("line_no"))})
+    marked = marked.where(~F.coalesce("_repeat", F.lit(False)))
+    valid, is_kept, is_sup = F.col("_valid"), F.col("_kept"), F.col("_valid") & ~F.col("_kept")
     per_file = marked.groupBy("file_name").agg(
         F.count_if(~valid).alias("rejected_lines"), F.count_if(is_kept).alias("kept_lines"),
         F.count_if(is_sup).alias("superseded_lines"),

@@ -50,3 +50,8 @@ def test_rows_and_their_summary_share_a_shuffle(spark, tmp_path):
     (alerts.alert_evidence_job, 0), (investigation.compromised_terminals_job, 0)])
 def test_clean_transactions_are_made_once(spark, small_dir, job, scans):
     assert _transaction_scans(job(spark, small_dir)) == scans
+
+
+def test_files_are_balanced_without_joining_lines(spark, small_dir):
+    df = quality.file_balance(staging.conform_transactions(Feeds(spark, small_dir).transactions))
+    assert _transaction_scans(df) == 2
