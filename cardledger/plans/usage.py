@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardledger.operators.latest import latest_per_key
 from cardledger.plans.enrich import Warehouse
 from cardledger.plans.sqlsteps import with_steps
 from cardledger.plans.staging import LATEST_TRANSACTIONS_STEP, conform_transactions, latest_from_conformed
 from cardledger.session import new_work_dir
-from cardledger.sources.tables import replace_partitions, write_partitioned
+from cardledger.sources.tables import replace_partitions, stored, write_partitioned
 
 FIRST_DAY, LAST_DAY = dt.date(2025, 9, 1), dt.date(2025, 9, 30)
 
@@ -80,11 +81,16 @@ def recurring_payments(latest: DataFrame) -> DataFrame:
 
 def active_cards_by_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the summaries of the month's first half, take in the other files, answer all periods."""
-    lines = conform_transactions(Warehouse.of(spark, source_dir).feeds.transactions)
     summaries, half = DailyCardSummaries(spark, new_work_dir(spark, "card-summaries")), F.lit(dt.date(2025, 9, 15))
-    before, after = latest_from_conformed(lines.where(F.col("file_date") <= half)), latest_from_conformed(lines)
+    # One pass finds the newest version of each operation in either half; files without a date come first.
+    delivery = F.when(F.col("file_date") > half, 2).when(F.col("file_date") <= half, 1).otherwise(0)
+    lines = conform_transactions(Warehouse.of(spark, source_dir).feeds.transactions.repartition("txn_id"))
+    versions = stored(latest_from_conformed(lines.withColumn("delivery", delivery), "delivery").select(
+        "txn_id", "txn_date", "card_no", "delivery"), "card-use", "zstd")
+    before, delivered = versions.where("delivery = 1"), versions.where("delivery = 2")
+    after = latest_per_key(versions, ["txn_id"], [F.col("delivery").desc()])
     summaries.refresh(before, [r[0] for r in before.select("txn_date").distinct().collect()])
-    summaries.refresh(after, days_touched(before, latest_from_conformed(lines.where(F.col("file_date") > half))))
+    summaries.refresh(after, days_touched(before, delivered))
     return summaries.periods(FIRST_DAY, LAST_DAY)
 
 

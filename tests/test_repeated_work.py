@@ -55,3 +55,16 @@ def test_clean_transactions_are_made_once(spark, small_dir, job, scans):
 def test_files_are_balanced_without_joining_lines(spark, small_dir):
     df = quality.file_balance(staging.conform_transactions(Feeds(spark, small_dir).transactions))
     assert _transaction_scans(df) == 2
+
+
+def test_card_summaries_read_the_feed_once(spark, small_dir, monkeypatch):
+    scans, frame = [], type(spark.range(1))
+    write = frame.write.fget
+
+    def counted(df):
+        scans.append(_transaction_scans(df))
+        return write(df)
+
+    monkeypatch.setattr(frame, "write", property(counted))
+    usage.active_cards_by_period_job(spark, small_dir)
+    assert sum(scans) == 1
