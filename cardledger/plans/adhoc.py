@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.plans.enrich import Warehouse, enriched
-from cardledger.plans.fraud import full_report
+from cardledger.plans.enrich import Warehouse, txn_enrich
+from cardledger.plans.fraud import fraud_report
 from cardledger.plans.staging import transaction_rejects
+from cardledger.sources.tables import stored
 
 
 def register_views(spark: SparkSession, wh: Warehouse) -> list[str]:
     """Expose the warehouse tables under their names; returns the names."""
+    latest = stored(wh.latest(), "analysts-transactions", "zstd")  # three views build on it
+    profiles, history = wh.card_profiles(), wh.terminal_history()
     views = {
-        "transactions": wh.latest(),
+        "transactions": latest,
         "customers": wh.customers(),
         "accounts": wh.accounts(),
         "cards": wh.cards(),
         "blocklist": wh.blocklist(),
-        "terminal_history": wh.terminal_history(),
-        "txn_enrich": enriched(wh),
+        "terminal_history": history,
+        "txn_enrich": txn_enrich(latest, profiles, history),
         "rejects": transaction_rejects(wh.feeds.transactions),
-        "fraud_report": full_report(wh),
+        "fraud_report": fraud_report(latest, profiles, history),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

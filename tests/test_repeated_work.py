@@ -47,7 +47,7 @@ def test_rows_and_their_summary_share_a_shuffle(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job, scans", [
-    (alerts.alert_evidence_job, 0), (investigation.compromised_terminals_job, 0)])
+    (adhoc.adhoc_sql_job, 0), (alerts.alert_evidence_job, 0), (investigation.compromised_terminals_job, 0)])
 def test_clean_transactions_are_made_once(spark, small_dir, job, scans):
     assert _transaction_scans(job(spark, small_dir)) == scans
 
