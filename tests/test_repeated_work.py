@@ -57,6 +57,18 @@ def test_files_are_balanced_without_joining_lines(spark, small_dir):
     assert _transaction_scans(df) == 2
 
 
+def test_replaced_days_come_from_the_stored_table(spark, small_dir, monkeypatch):
+    given, replace = [], exports.replace_day_partitions
+
+    def seen(spark, table, contents):
+        given.extend(_transaction_scans(rows) for rows in contents.values())
+        replace(spark, table, contents)
+
+    monkeypatch.setattr(exports, "replace_day_partitions", seen)
+    exports.sink_partitioned_job(spark, small_dir)
+    assert given == [0, 0]
+
+
 def test_card_summaries_read_the_feed_once(spark, small_dir, monkeypatch):
     scans, frame = [], type(spark.range(1))
     write = frame.write.fget
