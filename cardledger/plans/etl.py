@@ -89,7 +89,9 @@ class Sources:
         return df.where(F.col(col) <= F.lit(self.day))
 
     def conformed_lines(self) -> DataFrame:
-        c = conform_with_raw(self.feeds.transactions)
+        """The lines dealt by operation first, as the choice of newest versions needs them: this way
+        it sorts them once, and only what was delivered is shuffled."""
+        c = conform_with_raw(self.feeds.transactions.repartition("txn_id"))
         return self._upto(c, "file_date")
 
     def customers(self) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators.sequence import with_neighbours
-from cardledger.plans import adhoc, alerts, exports, fraud, investigation, quality, staging, usage
+from cardledger.plans import adhoc, alerts, etl, exports, fraud, investigation, quality, staging, usage
 from cardledger.sources.feeds import Feeds
 
 
@@ -80,3 +80,8 @@ def test_card_summaries_read_the_feed_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(frame, "write", property(counted))
     usage.active_cards_by_period_job(spark, small_dir)
     assert sum(scans) == 1
+
+
+def test_full_build_sorts_lines_by_operation_once(spark, small_dir):
+    lines = etl.Sources(Feeds(spark, small_dir)).conformed_lines()
+    assert _plan(staging.latest_from_conformed(lines)).count("Sort [txn_id") == 1
