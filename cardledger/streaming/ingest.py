@@ -138,13 +138,17 @@ def daily_totals(fact_days: DataFrame) -> DataFrame:
 
 
 def terminal_hours(fact_days: DataFrame) -> DataFrame:
+    """Activity per terminal and hour. Rows are dealt by these two, so that counting different cards
+    needs no shuffle of its own."""
     ts = F.col("txn_ts")
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0),
                                 F.lit(0))
-    return fact_days.groupBy("terminal_id", hour.alias("hour_start"), "txn_date").agg(
+    uses = fact_days.select("terminal_id", hour.alias("hour_start"), "txn_date", "card_no",
+                            F.when(F.col("result") == "APPROVED", F.col("amount")).alias("approved"))
+    return uses.repartition("terminal_id", "hour_start").groupBy("terminal_id", "hour_start", "txn_date").agg(
         F.count(F.lit(1)).alias("txns"), F.count_distinct("card_no").alias("cards"),
-        F.coalesce(F.sum(F.when(F.col("result") == "APPROVED", F.col("amount")))
-                   .cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias("approved_amount"))
+        F.coalesce(F.sum("approved").cast("decimal(28,2)"),
+                   F.lit(0).cast("decimal(28,2)")).alias("approved_amount"))
 
 
 def stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.operators.sequence import with_neighbours
 from cardledger.plans import adhoc, alerts, etl, exports, fraud, investigation, quality, staging, usage
 from cardledger.sources.feeds import Feeds
+from cardledger.streaming import ingest
 
 
 def _plan(df) -> str:
@@ -82,6 +83,16 @@ def test_card_summaries_read_the_feed_once(spark, small_dir, monkeypatch):
     assert sum(scans) == 1
 
 
+def test_cards_of_a_terminal_hour_are_counted_in_one_shuffle(spark):
+    rows = [("T", "2025-09-01 10:05:00", "a", "APPROVED"), ("T", "2025-09-01 10:59:59", "a", "DECLINED"),
+            ("T", "2025-09-01 10:30:00", "b", "APPROVED"), ("T", "2025-09-01 11:00:00", "a", "DECLINED")]
+    fact = spark.createDataFrame(rows, "terminal_id string, t string, card_no string, result string").selectExpr(
+        "*", "CAST(t AS timestamp_ntz) AS txn_ts", "CAST(t AS date) AS txn_date", "CAST(2 AS decimal(18,2)) AS amount")
+    hours = ingest.terminal_hours(fact)
+    assert _plan(hours).count("Exchange hashpartitioning") == 1
+    assert sorted((r.hour_start.hour, r.txns, r.cards, r.approved_amount) for r in hours.collect()) == [(10, 3, 2, 4), (11, 1, 1, 0)]
+
+
 def test_full_build_sorts_lines_by_operation_once(spark, small_dir):
     lines = etl.Sources(Feeds(spark, small_dir)).conformed_lines()
     assert _plan(staging.latest_from_conformed(lines)).count("Sort [txn_id") == 1
