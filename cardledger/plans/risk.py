@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.plans.enrich import Warehouse, with_terminal_city
@@ -20,6 +20,7 @@ from cardledger.plans.fraud import with_sequence_flags
 from cardledger.plans.staging import conform_transactions, latest_from_conformed
 from cardledger.plans.terminals import terminal_history
 from cardledger.session import new_work_dir
+from cardledger.sources.tables import stored
 
 DAYS = 10  # both of past use and of what is foretold
 KNOWN_UNTIL = dt.date(2025, 9, 20)
@@ -70,13 +71,25 @@ def scores(model: PipelineModel, cards: DataFrame) -> DataFrame:
     return model.transform(cards).select("card_no", F.round(vector_to_array("probability")[1], 6).alias("score"))
 
 
+def versions_by_delivery(transactions: DataFrame, known_until: dt.date) -> DataFrame:
+    """The newest version of each operation among the files up to ``known_until`` (``delivery`` 1), and
+    among the later ones (2) and those without a date (0); ``newest`` marks the newest of all."""
+    until = F.lit(known_until)
+    delivery = F.when(F.col("file_date") > until, 2).when(F.col("file_date") <= until, 1).otherwise(0)
+    lines = conform_transactions(transactions.repartition("txn_id")).withColumn("delivery", delivery)
+    return latest_from_conformed(lines, "delivery").drop("op_type", "file_name").withColumn(
+        "newest", F.col("delivery") == F.max("delivery").over(Window.partitionBy("txn_id")))
+
+
 def card_risk_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on what was known on 2025-09-20, store the model, and score all cards of that day with it."""
     wh, root = Warehouse.of(spark, source_dir), new_work_dir(spark, "card-risk")
-    known = conform_transactions(wh.feeds.transactions).where(F.col("file_date") <= F.lit(KNOWN_UNTIL))
+    versions = stored(versions_by_delivery(wh.feeds.transactions, KNOWN_UNTIL), "card-risk-versions", "zstd")
     lists = wh.feeds.terminals.where(F.col("snapshot_date") <= F.lit(KNOWN_UNTIL))
-    daily_use(latest_from_conformed(known), terminal_history(lists)).write.parquet(f"{root}/daily-use")
+    daily_use(versions.where("delivery = 1"), terminal_history(lists)).write.parquet(f"{root}/daily-use")
     daily = spark.read.parquet(f"{root}/daily-use")
     train(daily, KNOWN_UNTIL).save(f"{root}/model")
     found = scores(PipelineModel.load(f"{root}/model"), card_features(daily, KNOWN_UNTIL))
-    return with_outcome(found, daily_use(wh.latest(), wh.terminal_history()), KNOWN_UNTIL, "flagged_later")
+    # The rules look back by an hour at most, so the last known day is all they need of what came before.
+    later = versions.where(F.col("newest") & (F.col("txn_date") >= F.lit(KNOWN_UNTIL)))
+    return with_outcome(found, daily_use(later, wh.terminal_history()), KNOWN_UNTIL, "flagged_later")

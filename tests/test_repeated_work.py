@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators.sequence import with_neighbours
-from cardledger.plans import adhoc, alerts, etl, exports, fraud, investigation, quality, staging, usage
+from cardledger.plans import adhoc, alerts, etl, exports, fraud, investigation, quality, risk, staging, usage
 from cardledger.sources.feeds import Feeds
 from cardledger.streaming import ingest
 
@@ -83,6 +83,11 @@ def test_card_summaries_read_the_feed_once(spark, small_dir, monkeypatch):
     assert sum(scans) == 1
 
 
+def test_risk_scores_read_the_feed_once(spark, small_dir):
+    # The stored versions serve both the features and what came later.
+    assert _transaction_scans(risk.card_risk_score_job(spark, small_dir)) == 0
+
+
 def test_cards_of_a_terminal_hour_are_counted_in_one_shuffle(spark):
     rows = [("T", "2025-09-01 10:05:00", "a", "APPROVED"), ("T", "2025-09-01 10:59:59", "a", "DECLINED"),
             ("T", "2025-09-01 10:30:00", "b", "APPROVED"), ("T", "2025-09-01 11:00:00", "a", "DECLINED")]
