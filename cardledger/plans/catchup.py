@@ -58,12 +58,15 @@ def delivered_versions(lines: DataFrame, fact: DataFrame) -> DataFrame:
 
     ``day_action`` compares with the version of the day before (or the stored one), ``action`` with
     the stored one: ``insert``, ``update`` or ``unchanged``. ``newest`` marks the version to store.
+    Lines and stored versions are dealt by operation together, once for all comparisons.
     """
-    delivered = latest_per_key(valid_lines(lines), ["txn_id", "file_date"],
-                               [F.col("file_name").desc(), F.col("line_no").desc()]).withColumn(
-        "txn_date", F.to_date("txn_ts")).select(*LATEST_COLUMNS, "file_date", F.lit(False).alias("_is_stored"))
+    kept = [c for c in LATEST_COLUMNS if c != "txn_date"]
+    delivered = valid_lines(lines).select(*kept, "line_no", "file_date", F.lit(False).alias("_is_stored"))
     stored = stored_versions_of(fact, lines).select(
-        *LATEST_COLUMNS, file_date_of(F.col("file_name")).alias("file_date"), F.lit(True).alias("_is_stored"))
+        *kept, F.lit(None).cast("int").alias("line_no"), file_date_of(F.col("file_name")).alias("file_date"),
+        F.lit(True).alias("_is_stored"))
+    versions = latest_per_key(delivered.unionByName(stored).repartition("txn_id"), ["txn_id", "file_date", "_is_stored"],
+                              [F.col("file_name").desc(), F.col("line_no").desc()]).withColumn("txn_date", F.to_date("txn_ts"))
     operation = Window.partitionBy("txn_id")
     in_order = operation.orderBy("file_date", "file_name")
     version = F.struct(*VERSION_FIELDS)
@@ -72,7 +75,7 @@ def delivered_versions(lines: DataFrame, fact: DataFrame) -> DataFrame:
         return (F.when(F.col(earlier).isNull(), "insert")
                 .when(F.col(earlier).eqNullSafe(version), "unchanged").otherwise("update"))
 
-    return (delivered.unionByName(stored)
+    return (versions
             .withColumn("_before", F.lag(version).over(in_order))
             .withColumn("newest", F.lead("txn_id").over(in_order).isNull())
             .withColumn("_stored", F.max(F.when(F.col("_is_stored"), version)).over(operation))
@@ -100,6 +103,13 @@ def _log_rows(spark: SparkSession, days: list[dt.date], lines: DataFrame, versio
     return joined.select("load_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in LOG_COLUMNS[1:]])
 
 
+def staged_lines(delivered: DataFrame) -> DataFrame:
+    """Conformed lines with the values as delivered only where a check failed; others don't need them."""
+    lines = conform_with_raw(delivered)
+    failed = F.size("reasons") > 0
+    return lines.select(*[F.when(failed, F.col(c)).alias(c) if c.startswith("raw_") else c for c in lines.columns])
+
+
 def load_period(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, last: dt.date,
                 with_report: bool = True) -> str:
     """Load all files delivered from ``first`` to ``last`` and log each day; returns the load's name.
@@ -120,16 +130,16 @@ def load_period(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, la
     staged = new_work_dir(spark, "period-lines")
     delivered = feeds.transactions.where(file_date_of(F.col("file_name")).between(F.lit(first), F.lit(last)))
     together(*[partial(df.write.mode("overwrite").parquet, wr.dim_path(n, last.isoformat())) for n, df in new.items()],
-             partial(conform_with_raw(delivered.repartition("txn_id")).write.parquet, staged))
+             partial(staged_lines(delivered).write.parquet, staged, compression="zstd"))
     lines = spark.read.parquet(staged)
 
     write_partitioned(rejected_lines(lines).withColumn(
         "file_date", file_date_of(F.col("file_name"))), wr.path("rejects"), "file_date")
     versions_path, changes_path = wr.path(f"_versions/load={name}"), wr.path(f"_changes/load={name}")
     if name not in [n for _, n in wr.loads()]:
-        delivered_versions(lines, wr.fact()).write.mode("overwrite").parquet(versions_path)
+        delivered_versions(lines, wr.fact()).write.mode("overwrite").parquet(versions_path, compression="zstd")
         spark.read.parquet(versions_path).where("newest").drop("newest", "day_action", "file_date").write.mode(
-            "overwrite").parquet(changes_path)
+            "overwrite").parquet(changes_path, compression="zstd")
         wr.report().write.mode("overwrite").parquet(wr.path(f"_report_before/load={name}"))
         spark.createDataFrame([(name,)], "load string").write.mode("overwrite").parquet(
             wr.path(f"_changes_done/load={name}"))

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.operators.sequence import with_neighbours
-from cardledger.plans import adhoc, alerts, etl, exports, fraud, investigation, quality, risk, staging, usage
+from cardledger.plans import adhoc, alerts, catchup, etl, exports, fraud, investigation, quality, risk, staging, usage
 from cardledger.sources.feeds import Feeds
 from cardledger.streaming import ingest
 
@@ -98,6 +99,12 @@ def test_cards_of_a_terminal_hour_are_counted_in_one_shuffle(spark):
     assert sorted((r.hour_start.hour, r.txns, r.cards, r.approved_amount) for r in hours.collect()) == [(10, 3, 2, 4), (11, 1, 1, 0)]
 
 
+def test_versions_of_a_period_are_compared_in_one_shuffle(spark, small_dir):
+    lines = catchup.staged_lines(Feeds(spark, small_dir).transactions)
+    fact = spark.createDataFrame([], schemas.TRANSACTIONS).select(*staging.LATEST_COLUMNS)
+    assert _plan(catchup.delivered_versions(lines, fact)).count("Exchange hashpartitioning") == 1
+
+
 def test_full_build_sorts_lines_by_operation_once(spark, small_dir):
     lines = etl.Sources(Feeds(spark, small_dir)).conformed_lines()
     assert _plan(staging.latest_from_conformed(lines)).count("Sort [txn_id") == 1
