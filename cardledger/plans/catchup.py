@@ -45,7 +45,7 @@ from cardledger.plans.staging import (
 from cardledger.plans.terminals import HISTORY_COLUMNS, TERMINAL_KEYS, TERMINAL_TRACKED, conform_terminals
 from cardledger.session import new_work_dir
 from cardledger.sources.feeds import Feeds
-from cardledger.sources.tables import read_table, write_partitioned
+from cardledger.sources.tables import PACKED, read_table, write_partitioned
 
 STORED_DAY = dt.date(2025, 9, 10)
 REJECTS_BY_DAY = T.StructType([*schemas.REJECTS.fields, T.StructField("file_date", T.DateType())])
@@ -130,16 +130,16 @@ def load_period(spark: SparkSession, feeds: Feeds, root: str, first: dt.date, la
     staged = new_work_dir(spark, "period-lines")
     delivered = feeds.transactions.where(file_date_of(F.col("file_name")).between(F.lit(first), F.lit(last)))
     together(*[partial(df.write.mode("overwrite").parquet, wr.dim_path(n, last.isoformat())) for n, df in new.items()],
-             partial(staged_lines(delivered).write.parquet, staged, compression="zstd"))
+             partial(staged_lines(delivered).write.options(**PACKED).parquet, staged))
     lines = spark.read.parquet(staged)
 
     write_partitioned(rejected_lines(lines).withColumn(
         "file_date", file_date_of(F.col("file_name"))), wr.path("rejects"), "file_date")
     versions_path, changes_path = wr.path(f"_versions/load={name}"), wr.path(f"_changes/load={name}")
     if name not in [n for _, n in wr.loads()]:
-        delivered_versions(lines, wr.fact()).write.mode("overwrite").parquet(versions_path, compression="zstd")
+        delivered_versions(lines, wr.fact()).write.mode("overwrite").options(**PACKED).parquet(versions_path)
         spark.read.parquet(versions_path).where("newest").drop("newest", "day_action", "file_date").write.mode(
-            "overwrite").parquet(changes_path, compression="zstd")
+            "overwrite").options(**PACKED).parquet(changes_path)
         wr.report().write.mode("overwrite").parquet(wr.path(f"_report_before/load={name}"))
         spark.createDataFrame([(name,)], "load string").write.mode("overwrite").parquet(
             wr.path(f"_changes_done/load={name}"))

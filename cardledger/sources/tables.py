@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 
 from cardledger.session import new_work_dir
 
+# Tables written and read again soon: packed tightly, in row groups small enough for a scan to share
+# them out. A group of Spark's default size holds millions of transactions, and only one task can read it.
+PACKED = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "overwrite",
                       cluster_by: str | None = None) -> None:
@@ -22,7 +26,7 @@ def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "ove
     """
     order = [partition] + ([cluster_by] if cluster_by else [])
     (df.sortWithinPartitions(*order).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(partition).parquet(path))
+     .options(partitionOverwriteMode="dynamic", **PACKED).partitionBy(partition).parquet(path))
 
 
 def stored(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:

@@ -31,14 +31,10 @@ from cardledger.plans.etl import (
     stored_versions_of,
 )
 from cardledger.plans.fraud import REPORT_COLUMNS
-from cardledger.plans.staging import (
-    conform_with_raw,
-    latest_from_conformed,
-    transaction_rejects,
-)
-from cardledger.session import new_work_dir
+from cardledger.plans.staging import conform_with_raw, latest_from_conformed, transaction_rejects
+from cardledger.session import bound_scans, new_work_dir
 from cardledger.sources.feeds import TRANSACTIONS_SCHEMA, Feeds
-from cardledger.sources.tables import read_table, replace_partitions, write_partitioned
+from cardledger.sources.tables import PACKED, read_table, replace_partitions, write_partitioned
 
 # A derived table: (name, partition column, function from the fact rows of some days to the
 # table's rows for those days).
@@ -54,7 +50,7 @@ def land_files(feed: DataFrame, landing: str, first: dt.date, last: dt.date, wri
     day = F.to_date(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")
     (feed.where(day.between(F.lit(first), F.lit(last)))
      .repartition("file_name", F.pmod(F.xxhash64("txn_id"), F.lit(writers)))
-     .write.mode("append").parquet(landing, compression="zstd"))
+     .write.mode("append").options(**PACKED).parquet(landing))
 
 
 def refresh_days(spark: SparkSession, root: str, fact: DataFrame, derived: list[Derived],
@@ -77,16 +73,15 @@ class UpsertBatches:
         wr = WarehouseRoot(self.spark, self.root)
         tag = f"epoch={epoch_id}"
         transaction_rejects(batch).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
-        conformed = conform_with_raw(batch)
         changes_path = f"{self.root}/_changes/{tag}"
         # the batch's own latest valid version per operation, by (file_date, file_name, line_no)
-        cands = latest_from_conformed(conformed)
+        cands = latest_from_conformed(conform_with_raw(batch))
         # A replayed batch reuses the change set measured before its first attempt, so the
         # merge and the day refreshes below repeat exactly.
         marker = f"_changes_done/{tag}"
         if not wr.exists(marker):
             fact_changes(stored_versions_of(wr.fact(), batch), cands).write.mode(
-                "overwrite").parquet(changes_path, compression="zstd")
+                "overwrite").options(**PACKED).parquet(changes_path)
             self.spark.createDataFrame([(tag,)], "tag string").write.mode("overwrite").parquet(
                 wr.path(marker))
         days = merge_into_fact(wr, changes_path)
@@ -103,6 +98,7 @@ def run_stream(spark: SparkSession, landing: str, checkpoint: str, handler: Upse
 
     They form one micro-batch, or several of ``files_per_batch`` files.
     """
+    bound_scans(spark)
     reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,6 +1,9 @@
 """Micro-batches of the transaction stream."""
 
+import pyarrow.parquet as pq
+
 from cardledger.sources.feeds import TRANSACTIONS_SCHEMA
+from cardledger.sources.tables import write_partitioned
 from cardledger.streaming.ingest import run_stream
 from tests.support import ts
 
@@ -18,3 +21,11 @@ def test_all_waiting_files_form_one_micro_batch(spark, tmp_path):
         land(first)
         run_stream(spark, landing, str(tmp_path / "progress"), lambda batch, _: taken.append(batch.count()))
     assert taken == [12, 12]
+
+
+def test_a_stored_day_is_read_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(0, 1_500_000, 1, 1).selectExpr("id", "uuid() AS value", "DATE '2025-09-01' AS day")
+    write_partitioned(rows, path, "day")
+    file = next((tmp_path / "rows").rglob("*.parquet"))
+    assert pq.ParquetFile(file).num_row_groups > 1
