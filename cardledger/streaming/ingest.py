@@ -31,7 +31,7 @@ from cardledger.plans.etl import (
     stored_versions_of,
 )
 from cardledger.plans.fraud import REPORT_COLUMNS
-from cardledger.plans.staging import conform_with_raw, latest_from_conformed, transaction_rejects
+from cardledger.plans.staging import latest_transactions, transaction_rejects
 from cardledger.session import bound_scans, new_work_dir
 from cardledger.sources.feeds import TRANSACTIONS_SCHEMA, Feeds
 from cardledger.sources.tables import PACKED, read_table, replace_partitions, write_partitioned
@@ -75,7 +75,7 @@ class UpsertBatches:
         transaction_rejects(batch).write.mode("overwrite").parquet(f"{self.root}/rejects/{tag}")
         changes_path = f"{self.root}/_changes/{tag}"
         # the batch's own latest valid version per operation, by (file_date, file_name, line_no)
-        cands = latest_from_conformed(conform_with_raw(batch))
+        cands = latest_transactions(batch)
         # A replayed batch reuses the change set measured before its first attempt, so the
         # merge and the day refreshes below repeat exactly.
         marker = f"_changes_done/{tag}"
