@@ -40,6 +40,7 @@ from cardledger.plans.staging import (
     VERSION_FIELDS,
     conform_with_raw,
     file_date_of,
+    file_digits_of,
     latest_from_conformed,
     rejected_lines,
     transaction_rejects,
@@ -52,9 +53,10 @@ from cardledger.plans.terminals import (
     conform_terminals,
     terminal_history,
 )
-from cardledger.session import new_work_dir
+from cardledger.session import bound_scans, new_work_dir
 from cardledger.sources.feeds import Feeds, files_of_day
 from cardledger.sources.tables import (
+    PACKED,
     overwrite_partition,
     read_table,
     replace_partitions,
@@ -88,10 +90,15 @@ class Sources:
             return df.where(F.col(col) < F.lit(_end_of(self.day)))
         return df.where(F.col(col) <= F.lit(self.day))
 
+    def transactions(self) -> DataFrame:
+        """The lines as delivered. Files without a day in their name count as known on every day."""
+        lines = self.feeds.transactions
+        return lines if self.day is None else lines.where(file_digits_of(F.col("file_name")) <= F.lit(f"{self.day:%Y%m%d}"))
+
     def conformed_lines(self) -> DataFrame:
         """The lines dealt by operation first, as the choice of newest versions needs them: this way
         it sorts them once, and only what was delivered is shuffled."""
-        c = conform_with_raw(self.feeds.transactions.repartition("txn_id"))
+        c = conform_with_raw(self.transactions().repartition("txn_id"))
         return self._upto(c, "file_date")
 
     def customers(self) -> DataFrame:
@@ -115,6 +122,7 @@ class Sources:
 class WarehouseRoot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        bound_scans(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -228,10 +236,7 @@ def build_warehouse(spark: SparkSession, src: Sources, root: str, load: str = "f
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(wr.dim_path(name, load))
-    rejects = transaction_rejects(src.feeds.transactions)
-    if src.day is not None:
-        rejects = rejects.where(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1)
-                                <= F.lit(src.day.strftime("%Y%m%d")))
+    rejects = transaction_rejects(src.transactions())
     write_partitioned(rejects.withColumn("file_date", F.to_date(F.regexp_extract(
         "file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")), wr.path("rejects"), "file_date")
     write_partitioned(latest_from_conformed(conformed), wr.path("transactions"), "txn_date",
@@ -429,7 +434,7 @@ def daily_load(spark: SparkSession, feeds: Feeds, root: str, day: dt.date,
     if load not in [name for _, name in wr.loads()]:
         cands = day_candidates(conformed, day)
         fact_changes(stored_versions_of(wr.fact(), conformed), cands).write.mode(
-            "overwrite").parquet(changes_path)
+            "overwrite").options(**PACKED).parquet(changes_path)
         spark.createDataFrame([(load,)], "load string").write.mode("overwrite").parquet(
             wr.path(f"_changes_done/load={load}"))
     changes = spark.read.parquet(changes_path)
